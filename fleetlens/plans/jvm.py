@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import jvm as V
+from fleetlens.operators import memory as MEM
+from fleetlens.sources import smaps as SM
 from fleetlens.sources import admin as A
 from fleetlens.sources.tables import read_table
 
@@ -163,3 +165,29 @@ def last_good_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def heap_pressure_top(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
     return V.heap_pressure_top(_stats(spark, base_dir), k)
+
+
+# ---------------------------------------------------------------------------
+# Memory maps
+# ---------------------------------------------------------------------------
+
+
+def _dumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SM.with_mappings(read_table(spark, base_dir, "smaps_dumps"))
+
+
+def parse_smaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return SM.parse_smaps(read_table(spark, base_dir, "smaps_dumps"))
+
+
+def classify_mappings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MEM.classify_mappings(_dumps(spark, base_dir))
+
+
+def rss_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return MEM.rss_by_category(_dumps(spark, base_dir))
+
+
+def process_memory(spark: SparkSession, base_dir: str) -> DataFrame:
+    polls = standardized_pools(spark, base_dir).filter(F.col("error").isNull())
+    return MEM.process_memory(polls, MEM.rss_by_category(_dumps(spark, base_dir)))
