@@ -437,3 +437,37 @@ def resample_metrics(samples: DataFrame, step: str = "10 seconds", login_step: s
         "window_start",
         F.when(is_delta, F.col("_sum")).otherwise(F.col("_last")).alias("value"),
     )
+
+
+# ---------------------------------------------------------------------------
+# One table of points from several inputs
+# ---------------------------------------------------------------------------
+
+ROLLUP_STATISTICS = ("count", "value", "mean", "min", "max", "p90")
+MERGED_COLUMNS = ("origin", "app_id", "instance_index", "ts", "name", "tags", "field", "value", "value_text")
+
+
+def rollup_points(rollup: DataFrame) -> DataFrame:
+    """StatsD rollup rows as points: one row per non-null statistic, field named after it."""
+    stats = F.array(
+        *[F.struct(F.lit(s).alias("field"), F.col(s).cast("double").alias("value")) for s in ROLLUP_STATISTICS]
+    )
+    return rollup.select(
+        F.lit("statsd").alias("origin"),
+        "app_id",
+        "instance_index",
+        F.col("window_start").alias("ts"),
+        "name",
+        "tags",
+        F.inline(F.filter(stats, lambda s: s.getField("value").isNotNull())),
+    ).withColumn("value_text", F.lit(None).cast("string"))
+
+
+def merge_metric_streams(envelope_points: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Union of envelope points (origin already set) and StatsD rollup points, nothing removed.
+
+    Each point's tags gain ``origin`` only when they lack that key.
+    """
+    merged = envelope_points.select(*MERGED_COLUMNS).unionByName(rollup_points(rollup).select(*MERGED_COLUMNS))
+    origin_tag = F.create_map(F.lit("origin"), F.col("origin"))
+    return merged.withColumn("tags", prefer(F.coalesce(F.col("tags"), empty_map()), origin_tag))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlens.functions.versions import support_status
 from fleetlens.operators import metrics as M
 from fleetlens.sources import metrics as S
+from fleetlens.plans.statsd import statsd_rollup
 from fleetlens.sources.tables import read_table
 
 # Parameters of the named-filter jobs when run as fleet reports.
@@ -160,3 +161,11 @@ def login_activity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct("user").alias("users"),
         F.count_if("anon").alias("anonymous_upgrades"),
     )
+
+
+def merge_metric_streams(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Envelope samples and StatsD rollups in one table, duplicates kept, origin marked."""
+    envelope = metric_ingest(spark, base_dir).select(
+        F.lit("envelope").alias("origin"), "app_id", "instance_index", "ts", "name", "tags", "field", "value", "value_text"
+    )
+    return M.merge_metric_streams(envelope, statsd_rollup(spark, base_dir))
