@@ -38,7 +38,7 @@ def _pick(primary: Column, secondary: Column, key: str) -> Column:
     )
 
 
-def _counter_map(v: Column) -> Column:
+def counter_map(v: Column) -> Column:
     """A counter map given as an object, or as a list of {name, value}."""
     as_map = F.try_variant_get(v, "$", "map<string,bigint>")
     as_list = F.try_variant_get(v, "$", "array<struct<name:string,value:bigint>>")
@@ -99,11 +99,11 @@ def merge_admin_stats(responses: DataFrame, keep_documents: bool = False) -> Dat
         J.get(threadpool, "$.threads", "int").alias("threads"),
         J.get(threadpool, "$.idle_threads", "int").alias("idle_threads"),
         F.when(threads_list.isNotNull(), F.size(threads_list)).alias("thread_traces"),
-        _counter_map(_pick(sv, rt, "requests")).alias("requests"),
-        _counter_map(_pick(sv, rt, "connectionbus")).alias("connectionbus"),
+        counter_map(_pick(sv, rt, "requests")).alias("requests"),
+        counter_map(_pick(sv, rt, "connectionbus")).alias("connectionbus"),
     ]
     if keep_documents:
-        cols += [memory.alias("memory"), _counter_map(_pick(sv, rt, "cache")).alias("cache"), "server_fb", "runtime_fb"]
+        cols += [memory.alias("memory"), counter_map(_pick(sv, rt, "cache")).alias("cache"), "server_fb", "runtime_fb"]
     return polls.select(*cols)
 
 

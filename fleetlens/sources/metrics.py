@@ -25,19 +25,21 @@ BAD_ENVELOPE = "bad_envelope"
 NO_FIELDS = "no_fields"
 
 
-def parse_envelopes(batches: DataFrame) -> DataFrame:
+def parse_envelopes(batches: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per point, plus one row per rejected batch.
 
     Input columns: batch_id, app_id, instance_index, received_at, body. A
     batch_id landed several times is read once. Output columns: batch_id,
     app_id, instance_index, received_at, pos, name, tags, fields (map of
-    VARIANT), ts, error, raw.
+    VARIANT), ts, error, raw. Streams pass ``dedupe=False`` and rely on
+    their sink being idempotent instead of unbounded de-duplication state.
     """
     doc = F.try_parse_json(F.col("body"))
+    src = batches.select("batch_id", "app_id", "instance_index", "received_at", "body")
+    if dedupe:
+        src = src.dropDuplicates(["batch_id"])
     env = (
-        batches.select("batch_id", "app_id", "instance_index", "received_at", "body")
-        .dropDuplicates(["batch_id"])
-        .select(
+        src.select(
             "batch_id",
             "app_id",
             "instance_index",
