@@ -77,3 +77,25 @@ def fleet_support_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     return apps.groupBy("tier", support_status(F.col("runtime_version")).alias("status")).agg(
         F.count("*").alias("apps")
     )
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+FLEET_SUPPORT_INVENTORY_SQL = """
+WITH v AS (
+  SELECT tier, regexp_extract(trim(runtime_version), '^([0-9]+(\\.[0-9]+){0,3})', 1) AS v
+  FROM apps),
+p AS (
+  SELECT tier, v, list_transform(string_split(v, '.'), lambda x: TRY_CAST(x AS INTEGER)) AS parts FROM v),
+s AS (
+  SELECT tier,
+         CASE WHEN v IS NULL OR v = '' OR parts[1] IS NULL THEN 'unknown'
+              WHEN parts[1] < 6 THEN 'not_implemented'
+              WHEN parts[1] = 8 AND parts[2] = 24 THEN 'extended'
+              WHEN parts[1] < 9 THEN 'end_of_support'
+              WHEN (parts[1] = 9 AND parts[2] = 24) OR (parts[1] = 10 AND parts[2] = 24) OR parts[1] = 11
+                THEN 'maintained'
+              ELSE 'unmaintained' END AS status
+  FROM p)
+SELECT tier, status, count(*) AS apps FROM s GROUP BY ALL
+"""

@@ -191,3 +191,21 @@ def rss_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def process_memory(spark: SparkSession, base_dir: str) -> DataFrame:
     polls = standardized_pools(spark, base_dir).filter(F.col("error").isNull())
     return MEM.process_memory(polls, MEM.rss_by_category(_dumps(spark, base_dir)))
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+SCORE_HEALTH_SQL = """
+SELECT poll_id, app_id, instance_index, ts,
+       CASE WHEN result = 0 THEN
+              CASE json_extract_string(body, '$.feedback.health')
+                WHEN 'healthy' THEN 10 WHEN 'unknown' THEN 7 WHEN 'sick' THEN 4 ELSE 0 END
+            WHEN result = -5 THEN 7
+            WHEN result = 3
+             AND json_extract_string(body, '$.cause') = 'java.lang.IllegalArgumentException: Action should not be null'
+            THEN 7
+            ELSE 0 END AS health,
+       CASE WHEN result = 0 THEN json_extract_string(body, '$.feedback.diagnosis') END AS diagnosis
+FROM admin_responses
+WHERE action = 'check_health'
+"""

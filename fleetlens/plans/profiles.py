@@ -49,3 +49,25 @@ def write_profile_report(report: DataFrame, dst: str) -> None:
     """
     ordered = report.orderBy(F.col("app_id"), F.col("rank"))
     ordered.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(dst)
+
+
+# Reference SQL (DuckDB) used by the tests.
+
+SLOWEST_REQUESTS_FLEET_SQL = """
+WITH e AS (
+  SELECT dump_id, app_id, unnest(map_entries(CAST(CAST(body AS JSON) AS MAP(VARCHAR, JSON)))) AS kv
+  FROM profile_dumps),
+r AS (
+  SELECT kv.key AS request_id, app_id, dump_id,
+         json_extract_string(json_extract_string(kv.value, '$.request_content'), '$.action') AS action,
+         TRY_CAST(json_extract(kv.value, '$.duration') AS BIGINT) AS duration
+  FROM e),
+u AS (
+  SELECT DISTINCT ON (request_id) * FROM r
+  ORDER BY request_id, coalesce(duration, -4611686018427387904) DESC, dump_id DESC)
+SELECT CAST(row_number() OVER (ORDER BY duration DESC, request_id) - 1 AS INTEGER) AS rank,
+       request_id, app_id, action, duration
+FROM u WHERE duration >= 1000
+ORDER BY duration DESC, request_id
+LIMIT 50
+"""
