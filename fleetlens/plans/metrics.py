@@ -169,3 +169,54 @@ def merge_metric_streams(spark: SparkSession, base_dir: str) -> DataFrame:
         F.lit("envelope").alias("origin"), "app_id", "instance_index", "ts", "name", "tags", "field", "value", "value_text"
     )
     return M.merge_metric_streams(envelope, statsd_rollup(spark, base_dir))
+
+
+# Reference SQL (DuckDB) used by the tests: envelopes parsed with DuckDB's JSON
+# functions, unmarked points flattened to tree paths, newest value per path.
+
+METRIC_TREE_LATEST_SQL = """
+WITH b AS (SELECT DISTINCT ON (batch_id) * FROM metric_batches),
+e AS (
+  SELECT batch_id, app_id, instance_index, received_at, CAST(body AS JSON) AS doc
+  FROM b WHERE json_valid(body)),
+m AS (
+  SELECT batch_id, app_id, instance_index, received_at, json_extract(doc, '$.metrics') AS ms
+  FROM e WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.metrics') = 'ARRAY'),
+p AS (
+  SELECT batch_id, app_id, instance_index, received_at, ms,
+         unnest(range(CAST(json_array_length(ms) AS BIGINT))) AS pos
+  FROM m),
+q AS (
+  SELECT batch_id, app_id, instance_index, received_at, pos,
+         json_extract(ms, '$[' || pos || ']') AS pt
+  FROM p),
+pts AS (
+  SELECT batch_id, app_id, instance_index, received_at, pos,
+         json_extract_string(pt, '$.name') AS name,
+         coalesce(CAST(json_extract(pt, '$.tags') AS MAP(VARCHAR, VARCHAR)), MAP {}) AS tags,
+         to_timestamp(CAST(json_extract(pt, '$.timestamp') AS DOUBLE)) AS ts,
+         json_extract(pt, '$.fields') AS fields
+  FROM q WHERE json_type(pt, '$.fields') = 'OBJECT'),
+f AS (
+  SELECT *, unnest(map_entries(CAST(fields AS MAP(VARCHAR, JSON)))) AS kv FROM pts),
+s AS (
+  SELECT app_id, instance_index, received_at, batch_id, pos, ts, tags,
+         'Custom Metrics|Mx Runtime Statistics|'
+           || CASE WHEN kv.key = 'value' THEN name ELSE name || '_' || kv.key END
+           || CASE WHEN coalesce(tags['area'], '') <> '' THEN '|' || tags['area'] ELSE '' END
+           || CASE WHEN coalesce(tags['id'], '') <> '' THEN '|' || tags['id'] ELSE '' END
+           || CASE WHEN coalesce(tags['db'], '') <> '' THEN '|Database ''' || tags['db'] || '''' ELSE '' END
+           || CASE WHEN coalesce(tags['activity'], '') <> '' THEN '|' || tags['activity'] ELSE '' END
+           || CASE WHEN coalesce(tags['microflow'], '') <> '' THEN '|' || tags['microflow'] ELSE '' END AS path,
+         CASE WHEN json_type(kv.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(kv.value AS DOUBLE) END AS value,
+         CASE WHEN json_type(kv.value) = 'VARCHAR' THEN json_extract_string(kv.value, '$') END AS value_text
+  FROM f
+  WHERE coalesce(tags['micrometer_metrics'], '') <> 'true' AND coalesce(tags['internal_metrics'], '') <> 'true')
+SELECT app_id, instance_index, path, ts, value, value_text, 'OBSERVATION' AS aggregator
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY app_id, instance_index, path
+           ORDER BY ts DESC NULLS LAST, received_at, batch_id, pos) AS rn
+  FROM s)
+WHERE rn = 1
+"""
