@@ -149,3 +149,74 @@ def test_last_good_snapshot_and_counter_increase(spark, folder):
         for r in jvm.counter_increase(spark, folder).collect()
     }
     assert got == want
+
+
+BUILTINS = {"/p/", "/rest-doc/", "/link/", "/api-doc/", "/odata-doc/", "/ws-doc/"}
+
+
+def test_route_catalog(spark, folder):
+    import json
+
+    from fleetlens.plans import access
+
+    apps = pd.read_parquet(f"{folder}/apps.parquet")
+    rules = pd.read_parquet(f"{folder}/access_rules.parquet")
+
+    def slashed(p):
+        return p if p.endswith("/") else p + "/"
+
+    want = {(r.app_id, r.path) for r in rules.itertuples()}
+    for a in apps.itertuples():
+        for h in a.request_handlers if a.request_handlers is not None else []:
+            if h is not None and slashed(h) not in BUILTINS:
+                want.add((a.app_id, slashed(h)))
+        for d in a.api_docs if a.api_docs is not None else []:
+            try:
+                doc = json.loads(d)
+            except (TypeError, ValueError):
+                continue
+            if isinstance(doc, dict) and isinstance(doc.get("basePath"), str):
+                want.add((a.app_id, slashed(doc["basePath"])))
+        want |= {(a.app_id, "/"), (a.app_id, "/file")}
+    assert {(r.app_id, r.route) for r in access.route_catalog(spark, folder).collect()} == want
+
+
+def test_instance_labels(spark, folder):
+    import json
+
+    from fleetlens.plans import dimension
+
+    def strict(text):
+        try:
+            items = json.loads(text)
+        except (TypeError, ValueError):
+            return {}
+        out = {}
+        for s in items if isinstance(items, list) else []:
+            if isinstance(s, str) and s.count(":") == 1:
+                k, v = s.split(":")
+                out.pop(k, None)
+                out[k] = v
+        return out
+
+    want = {}
+    for a in pd.read_parquet(f"{folder}/apps.parquet").itertuples():
+        tags = strict(a.tags_json)
+        host = a.uri.split(".")[0] if a.uri is not None else None
+        ov = dict(a.overrides) if a.overrides is not None else {}
+        if ov.get("service"):
+            service = ov["service"]
+        elif "service" in tags:
+            service = tags["service"] or host
+        else:
+            service = tags.get("app") or host
+        env = ov["env"] if ov.get("env") else tags.get("env", "none")
+        version = ov["version"] if ov.get("version") else tags.get("version", a.model_version)
+        parts = [f"{k}:{v}" for k, v in sorted(tags.items())]
+        parts += [f"{k}:{v}" for k, v in (("service", service), ("env", env), ("version", version)) if k not in tags and v is not None]
+        want[a.app_id] = (tuple(sorted(tags.items())), host, service, env, version, ",".join(parts))
+    got = {
+        r.app_id: (_tag_key(r.tags), r.host_label, r.service, r.env, r.version, r.label_string)
+        for r in dimension.resolve_instance_tags(spark, folder).collect()
+    }
+    assert got == want
