@@ -25,8 +25,10 @@ def slowest_requests(profiles: DataFrame, k: int = 50, min_ms: int = 1000) -> Da
     """Top k requests of at least ``min_ms`` per app, ranked from 0, slowest first."""
     slow = unique_requests(profiles).filter(F.col("duration") >= min_ms)
     w = Window.partitionBy("app_id").orderBy(F.col("duration").desc(), F.col("request_id").asc())
-    ranked = slow.withColumn("rank", (F.row_number().over(w) - 1).cast("int")).filter(F.col("rank") < k)
-    return ranked
+    # Filtering on the bare row number lets Spark cut each app to k rows
+    # before the shuffle (a partial window group limit).
+    ranked = slow.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
+    return ranked.withColumn("rank", (F.col("_rn") - 1).cast("int")).drop("_rn")
 
 
 def slowest_requests_fleet(profiles: DataFrame, k: int = 50, min_ms: int = 1000) -> DataFrame:

@@ -89,3 +89,29 @@ def carry_forward(
     bridge = buckets.select(*series, "_bkt", F.last("_last", ignorenulls=True).over(wb).alias("_before"))
     joined = b.join(bridge, [*series, "_bkt"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_within"), F.col("_before"))).drop("_bkt", "_within", "_before")
+
+
+def running_sum(
+    df: DataFrame,
+    series: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    ts_col: str,
+    out_col: str,
+    bucket: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the series up to and including each row.
+
+    The sum runs inside each bucket, and each bucket adds the totals of the
+    series' earlier buckets (a table of one row per series and bucket).
+    ``order`` must start with ``ts_col`` (ascending).
+    """
+    series = list(series)
+    b = df.withColumn("_bkt", _bucket(F.col(ts_col), bucket))
+    w = Window.partitionBy(*series, "_bkt").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_within", F.sum(value).over(w))
+    totals = b.groupBy(*series, "_bkt").agg(F.sum(value).alias("_total"))
+    wb = Window.partitionBy(*series).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*series, "_bkt", F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_before"))
+    joined = b.join(before, [*series, "_bkt"], "left")
+    return joined.withColumn(out_col, F.col("_within") + F.col("_before")).drop("_bkt", "_within", "_before")
