@@ -220,3 +220,101 @@ def test_instance_labels(spark, folder):
         for r in dimension.resolve_instance_tags(spark, folder).collect()
     }
     assert got == want
+
+
+
+# Collector-specific pool names and the standard name each counts as.
+POOL_ALIASES = {
+    "PS Eden Space": "Eden Space",
+    "Par Eden Space": "Eden Space",
+    "G1 Eden Space": "Eden Space",
+    "PS Survivor Space": "Survivor Space",
+    "Par Survivor Space": "Survivor Space",
+    "G1 Survivor Space": "Survivor Space",
+    "PS Old Gen": "Tenured Gen",
+    "CMS Old Gen": "Tenured Gen",
+    "G1 Old Gen": "Tenured Gen",
+}
+COMMON_POOLS = {"permanent": ["Metaspace"], "eden": ["Eden Space"], "survivor": ["Survivor Space"], "tenured": ["Tenured Gen"]}
+POOLS_BY_JAVA = {
+    8: {"code": ["Code Cache"], **COMMON_POOLS},
+    11: {"code": ["CodeHeap 'non-nmethods'", "CodeHeap 'profiled nmethods'", "CodeHeap 'non-profiled nmethods'"], **COMMON_POOLS},
+}
+POOL_OUTPUTS = ["code", "permanent", "eden", "survivor", "tenured"]
+
+
+def _is_int(x):
+    return isinstance(x, int) and not isinstance(x, bool)
+
+
+def _java_major(java_version, runtime_version, memory):
+    import re
+
+    if isinstance(java_version, str):
+        pattern = r"^1\.([0-9]+)" if java_version.startswith("1.") else r"^([0-9]+)"
+        m = re.match(pattern, java_version)
+        return int(m.group(1)) if m else None
+    if java_version is not None or runtime_version is None:
+        return None
+    m = re.match(r"^([0-9]+)", runtime_version.strip())
+    major = int(m.group(1)) if m else None
+    if major == 6:
+        return 8
+    if major == 5:
+        parts = [memory.get(k) for k in ("used_nonheap", "code", "permanent")]
+        return 7 if all(map(_is_int, parts)) and parts[0] == parts[1] + parts[2] else 8
+    return None
+
+
+def _pools(major, memory):
+    pools = memory.get("memorypools")
+    if isinstance(pools, list):
+        if major not in POOLS_BY_JAVA:
+            return (None,) * 5, "unsupported_java"
+        usage = {}
+        for p in pools:  # a repeated standard name: the last one wins
+            usage[POOL_ALIASES.get(p.get("name"), p.get("name"))] = p.get("usage")
+        wanted = POOLS_BY_JAVA[major]
+        if not all(n in usage for names in wanted.values() for n in names):
+            return (None,) * 5, "missing_pool"
+        values = []
+        for out in POOL_OUTPUTS:
+            parts = [usage[n] for n in wanted[out]]
+            values.append(sum(parts) if None not in parts else None)
+        return tuple(values), None
+    if major is None or major < 8:
+        return (None,) * 5, "unsupported_java"
+
+    def get(k):
+        return memory.get(k) if _is_int(memory.get(k)) else None
+
+    parts = [get("used_heap"), get("tenured"), get("permanent")]
+    tenured = parts[0] - parts[1] - parts[2] if None not in parts else None
+    return (get("code"), get("eden"), get("tenured"), get("permanent"), tenured), None
+
+
+def test_memory_pools(spark, folder):
+    import json
+
+    answers = pd.read_parquet(f"{folder}/admin_responses.parquet")
+    apps = pd.read_parquet(f"{folder}/apps.parquet")
+    runtime_versions = dict(zip(apps.app_id, apps.runtime_version))
+    ok = answers[answers.action.isin(["runtime_statistics", "server_statistics"]) & (answers.result == 0)]
+    polls = {}
+    for r in ok.itertuples():
+        poll = polls.setdefault(r.poll_id, {"app_id": r.app_id})
+        poll[r.action] = json.loads(r.body).get("feedback") or {}
+    want = {}
+    for poll_id, poll in polls.items():
+        if "server_statistics" not in poll:
+            continue
+        merged = {**poll.get("runtime_statistics", {}), **poll["server_statistics"]}
+        memory = merged.get("memory") or {}
+        major = _java_major(merged.get("java_version"), runtime_versions.get(poll["app_id"]), memory)
+        values, error = _pools(major, memory)
+        want[poll_id] = (major, values, error)
+    got = {
+        r.poll_id: (r.java_major, (r.code, r.permanent, r.eden, r.survivor, r.tenured), r.error)
+        for r in jvm.standardize_memory_pools(spark, folder).collect()
+    }
+    assert got == want
