@@ -429,3 +429,125 @@ def test_memory_maps_parse_and_classify(spark, folder):
     assert got_classes == want_classes
     got_rss = {r.dump_id: {c: r[c] for c in want_rss[r.dump_id]} for r in jvm.rss_by_category(spark, folder).collect()}
     assert got_rss == want_rss
+
+
+def test_process_memory_as_of_latest_dump(spark, folder):
+    from fleetlens.plans import jvm
+
+    pools = jvm.standardize_memory_pools(spark, folder).toPandas().set_index("poll_id")
+    stats = jvm.merge_admin_stats(spark, folder).toPandas().set_index("poll_id")
+    totals = jvm.rss_by_category(spark, folder).toPandas()
+    want = {}
+    for poll_id, p in pools.iterrows():
+        if p.error is not None:
+            continue
+        s = stats.loc[poll_id]
+        dumps = totals[(totals.app_id == s.app_id) & (totals.instance_index == s.instance_index) & (totals.ts <= s.ts)]
+        if dumps.empty:
+            continue
+        d = dumps.sort_values(["ts", "dump_id"]).iloc[-1]
+        kb = 1024
+        threads = None if pd.isna(s.threads) or pd.isna(s.idle_threads) else int(s.threads - s.idle_threads)
+        javaheap = None if pd.isna(s.committed_heap) or pd.isna(s.used_heap) else int(s.committed_heap - s.used_heap)
+        want[poll_id] = (
+            int(d.dump_id),
+            int(d.code) * kb,
+            int(d.jar) * kb,
+            int(d.arena + d.other) * kb,
+            int(d.stack) * kb,
+            0,
+            int(sum(d[c] for c in ["code", "arena", "jvm_heap", "stack", "jar", "other", "none"])) * kb,
+            None if pd.isna(p.code) else int(p.code),
+            javaheap,
+            threads,
+        )
+    got = {
+        r.poll_id: (r.dump_id, r.nativecode, r.jar, r.nativemem, r.stacks, r.other, r.total, r.codecache, r.javaheap, r.active_threads)
+        for r in jvm.process_memory(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_snapshot_sections(spark, folder):
+    import re
+
+    from fleetlens.plans import jvm
+
+    answers = pd.read_parquet(f"{folder}/admin_responses.parquet")
+    apps = pd.read_parquet(f"{folder}/apps.parquet").set_index("app_id")
+
+    def at_least(text, bound):
+        if text is None:
+            return False
+        m = re.match(r"^([0-9]+(?:\.[0-9]+){0,3})", text.strip())
+        return bool(m) and [int(x) for x in m.group(1).split(".")] >= list(bound)
+
+    want = {}
+    for poll_id, g in answers.groupby("poll_id"):
+        app_id, index = g.app_id.iloc[0], int(g.instance_index.iloc[0])
+        app = apps.loc[app_id] if app_id in apps.index else None
+        paid = app is not None and app.tier == "paid"
+        leader = index == 0
+        version = app.runtime_version if app is not None else None
+        push = app is not None and app.push_metrics is True and at_least(version, (9, 7, 0))
+        want[poll_id] = (
+            paid and leader,
+            paid and leader,
+            paid and leader,
+            paid,
+            paid,
+            paid and not push,
+            paid and push,
+            not paid and not push,
+            paid and leader and at_least(version, (7, 4, 0)),
+            True,
+        )
+    flags = ["database", "storage", "health", "critical_logs", "jvm", "runtime_full", "smaps_memory", "sessions", "file_size", "user_sessions_blank"]
+    got = {r.poll_id: tuple(r[f] for f in flags) for r in jvm.select_snapshot_sections(spark, folder).collect()}
+    assert got == want
+
+
+def test_log_enrichment(spark, folder):
+    from fleetlens.plans import logs
+
+    records = logs.parse_logs(spark, folder).toPandas()
+    apps = pd.read_parquet(f"{folder}/apps.parquet").set_index("app_id")
+
+    def lenient(text):
+        tags = {}
+        if text is None:
+            return tags
+        for item in text.replace("[", "").replace("]", "").replace('"', "").split(","):
+            if not item:
+                continue
+            key, _, rest = item.partition(":")
+            if key.replace(" ", "") == "":
+                continue
+            tags.pop(key, None)
+            tags[key] = rest.split(":")[0]
+        return tags
+
+    fields = ["instance_index", "environment_id", "hostname", "application_name", "runtime_version", "model_version"]
+    want = {}
+    for r in records.itertuples():
+        app = apps.loc[r.app_id] if r.app_id in apps.index else None
+
+        def attr(name):
+            v = getattr(app, name) if app is not None else None
+            return "" if v is None else v
+
+        base = {
+            "instance_index": str(r.instance_index),
+            "environment_id": attr("environment_id"),
+            "hostname": attr("uri"),
+            "application_name": attr("uri").split(".")[0],
+            "runtime_version": attr("runtime_version"),
+            "model_version": attr("model_version"),
+        }
+        tags = lenient(app.tags_json) if app is not None else {}
+        want[r.offset] = tuple(tags.get(f, base[f]) for f in fields) + (tuple(sorted(tags.items())),)
+    got = {
+        r.offset: tuple(r[f] for f in fields) + (_tag_key(r.tags),)
+        for r in logs.enrich_logs(spark, folder).collect()
+    }
+    assert got == want
