@@ -386,7 +386,8 @@ def default_bean_catalog(extra: Iterable[tuple[str, str, str, str]] = ()) -> lis
 def alias_bean_metrics(samples: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep readings of listed bean attributes and name them as gauges or counters.
 
-    The catalog is a fixed, tiny list, so it is broadcast.
+    The catalog is a small dimension; Spark's size-checked broadcast picks the
+    join strategy.
     """
     readings = samples.filter((F.col("name") == "jmx") & (F.col("field") == "value")).select(
         "batch_id",
@@ -398,7 +399,7 @@ def alias_bean_metrics(samples: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("tags").getItem("attribute").alias("attribute"),
         "value",
     )
-    return readings.join(F.broadcast(catalog), ["bean", "attribute"], "inner").select(
+    return readings.join(catalog, ["bean", "attribute"], "inner").select(
         "batch_id", "pos", "app_id", "instance_index", "ts", "metric", "kind", "value"
     )
 

@@ -172,7 +172,36 @@ def merge_metric_streams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) used by the tests: envelopes parsed with DuckDB's JSON
-# functions, unmarked points flattened to tree paths, newest value per path.
+# functions into one row per point field.
+
+METRIC_INGEST_SQL = """
+WITH b AS (SELECT DISTINCT ON (batch_id) * FROM metric_batches),
+e AS (
+  SELECT batch_id, app_id, instance_index, CAST(body AS JSON) AS doc
+  FROM b WHERE json_valid(body)),
+m AS (
+  SELECT batch_id, app_id, instance_index, json_extract(doc, '$.metrics') AS ms
+  FROM e WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.metrics') = 'ARRAY'),
+p AS (
+  SELECT batch_id, app_id, instance_index, ms, unnest(range(CAST(json_array_length(ms) AS BIGINT))) AS pos
+  FROM m),
+q AS (
+  SELECT batch_id, app_id, instance_index, pos, json_extract(ms, '$[' || pos || ']') AS pt FROM p),
+f AS (
+  SELECT batch_id, app_id, instance_index, pos,
+         json_extract_string(pt, '$.name') AS name,
+         coalesce(CAST(json_extract(pt, '$.tags') AS MAP(VARCHAR, VARCHAR)), MAP {}) AS tags,
+         to_timestamp(CAST(json_extract(pt, '$.timestamp') AS DOUBLE)) AS ts,
+         unnest(map_entries(CAST(json_extract(pt, '$.fields') AS MAP(VARCHAR, JSON)))) AS kv
+  FROM q WHERE json_type(pt, '$.fields') = 'OBJECT')
+SELECT batch_id, CAST(pos AS INTEGER) AS pos, app_id, instance_index, ts, name, tags, kv.key AS field,
+       CASE WHEN json_type(kv.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(kv.value AS DOUBLE) END AS value,
+       CASE WHEN json_type(kv.value) = 'VARCHAR' THEN json_extract_string(kv.value, '$') END AS value_text
+FROM f
+"""
+
+
+# Unmarked points flattened to tree paths, newest value per path.
 
 METRIC_TREE_LATEST_SQL = """
 WITH b AS (SELECT DISTINCT ON (batch_id) * FROM metric_batches),
