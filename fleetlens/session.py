@@ -20,6 +20,9 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_CHECKPOINT_DIR: str | None = None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
@@ -30,10 +33,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
-    local = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    global _LOCAL_CHECKPOINT_DIR
+    if _LOCAL_CHECKPOINT_DIR is None:
+        # The setting is static once the session runs, so the local folder is
+        # kept here and handed to the SparkContext for RDD checkpoints.
+        _LOCAL_CHECKPOINT_DIR = tempfile.mkdtemp(prefix="fleetlens-ckpt-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_CHECKPOINT_DIR)
+    return _LOCAL_CHECKPOINT_DIR
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
