@@ -13,6 +13,7 @@ from fleetlens.functions.versions import support_status
 from fleetlens.operators import metrics as M
 from fleetlens.sources import metrics as S
 from fleetlens.plans.statsd import statsd_rollup
+from fleetlens.sources.sinks import write_quarantine, write_samples
 from fleetlens.sources.tables import read_table
 
 # Parameters of the named-filter jobs when run as fleet reports.
@@ -249,3 +250,10 @@ FROM (
   FROM s)
 WHERE rn = 1
 """
+
+
+def write_metric_ingest(spark: SparkSession, base_dir: str, samples_dst: str, quarantine_dst: str) -> None:
+    """Write the samples table and the quarantine of rejected batches and points."""
+    points = _points(spark, base_dir)
+    write_samples(S.point_samples(points).select(*S.SAMPLE_COLUMNS), samples_dst)
+    write_quarantine(S.rejected_records(points), quarantine_dst)
