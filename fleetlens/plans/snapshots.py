@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import database as D
 from fleetlens.operators import jvm as V
+from fleetlens.operators import memory as MEM
 from fleetlens.operators import snapshots as SN
 from fleetlens.plans import jvm as jvm_jobs
 from fleetlens.session import scratch_path
 from fleetlens.sources import admin as A
+from fleetlens.sources import smaps as SM
 from fleetlens.sources.tables import read_table
 
 
@@ -61,17 +63,22 @@ def _database_sections(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def assemble_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One stats document per instance poll, stamped with version, time and instance."""
-    responses = read_table(spark, base_dir, "admin_responses")
+    """One stats document per instance poll, stamped with version, time and instance.
+
+    Every section of a poll comes from one aggregate of its answers
+    (``poll_bodies``), so the answers are scanned and shuffled once; the
+    sections then join on poll_id, which that aggregate already partitions.
+    """
     apps = read_table(spark, base_dir, "apps")
-    polls = responses.groupBy("poll_id").agg(
-        F.first("app_id").alias("app_id"), F.first("instance_index").alias("instance_index"), F.min("ts").alias("ts")
-    )
+    bodies = A.poll_bodies(read_table(spark, base_dir, "admin_responses"))
+    polls = bodies.select("poll_id", "app_id", "instance_index", "ts")
     sections = V.select_sections(polls, apps)
-    stats = A.merge_admin_stats(responses)
-    health = jvm_jobs.score_health(spark, base_dir)
-    critical = jvm_jobs.critical_log_summary(spark, base_dir)
-    memory = jvm_jobs.process_memory(spark, base_dir)
+    stats = A.merged_stats(A.documents_of(bodies), keep_documents=True)
+    health = V.score_health(A.answers_of(bodies, "_hc"))
+    critical = V.critical_log_summary(A.answers_of(bodies, "_crit"))
+    pools = V.standardize_memory_pools(V.infer_java_major(stats.filter(F.col("has_server")), apps))
+    dumps = SM.with_mappings(read_table(spark, base_dir, "smaps_dumps"))
+    memory = MEM.process_memory(pools.filter(F.col("error").isNull()), MEM.rss_by_category(dumps))
     return SN.assemble_documents(polls, sections, stats, health, critical, memory, _database_sections(spark, base_dir), apps)
 
 

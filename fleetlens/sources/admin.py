@@ -46,27 +46,36 @@ def counter_map(v: Column) -> Column:
     return F.when(as_map.isNotNull(), as_map).when(as_list.isNotNull(), last_wins_map(entries, "bigint"))
 
 
-def poll_documents(responses: DataFrame) -> DataFrame:
-    """One row per poll with a successful runtime or server answer.
-
-    The two answers meet in one hash aggregate keyed by poll_id (a high
-    cardinality key, so no task gets more than its share). Output: poll_id,
-    app_id, instance_index, ts, has_runtime, has_server, runtime_fb,
-    server_fb (VARIANT documents).
+def poll_bodies(responses: DataFrame) -> DataFrame:
+    """One row per poll with the answer body of each action, from one aggregate.
+
+    Output: poll_id, app_id, instance_index, ts (the earliest answer),
+    _doc_ts (the earliest successful runtime or server answer), _rt and _sv
+    (those answers' bodies), _hc (the health check's result and body) and
+    _crit (the successful critical-log body). Jobs that
+    need several of these read one scan and one shuffle keyed by poll_id (a
+    high-cardinality key, so no task gets more than its share).
     """
-    ok = responses.filter(F.col("action").isin(RUNTIME, SERVER) & (F.col("result") == 0))
-    per_poll = ok.groupBy("poll_id").agg(
+    ok = F.col("result") == 0
+    return responses.groupBy("poll_id").agg(
         F.first("app_id").alias("app_id"),
         F.first("instance_index").alias("instance_index"),
         F.min("ts").alias("ts"),
-        F.max(F.when(F.col("action") == RUNTIME, F.col("body"))).alias("_rt"),
-        F.max(F.when(F.col("action") == SERVER, F.col("body"))).alias("_sv"),
+        F.min(F.when(F.col("action").isin(RUNTIME, SERVER) & ok, F.col("ts"))).alias("_doc_ts"),
+        F.max(F.when((F.col("action") == RUNTIME) & ok, F.col("body"))).alias("_rt"),
+        F.max(F.when((F.col("action") == SERVER) & ok, F.col("body"))).alias("_sv"),
+        F.max(F.when(F.col("action") == HEALTH, F.struct("result", "body"))).alias("_hc"),
+        F.max(F.when((F.col("action") == CRITICAL_LOGS) & ok, F.col("body"))).alias("_crit"),
     )
-    return per_poll.select(
+
+
+def documents_of(bodies: DataFrame) -> DataFrame:
+    """Polls with a successful runtime or server answer, their documents parsed."""
+    return bodies.filter(F.col("_rt").isNotNull() | F.col("_sv").isNotNull()).select(
         "poll_id",
         "app_id",
         "instance_index",
-        "ts",
+        F.col("_doc_ts").alias("ts"),
         F.col("_rt").isNotNull().alias("has_runtime"),
         F.col("_sv").isNotNull().alias("has_server"),
         F.try_variant_get(F.try_parse_json("_rt"), "$.feedback", "variant").alias("runtime_fb"),
@@ -74,9 +83,34 @@ def poll_documents(responses: DataFrame) -> DataFrame:
     )
 
 
+def answers_of(bodies: DataFrame, column: str) -> DataFrame:
+    """The answers kept in ``column`` of ``poll_bodies`` as rows with result, body, feedback and cause."""
+    c = F.col(column)
+    body = c.getField("body") if column == "_hc" else c
+    result = c.getField("result") if column == "_hc" else F.lit(0)
+    return with_documents(
+        bodies.filter(c.isNotNull()).select("poll_id", "app_id", "instance_index", "ts", result.alias("result"), body.alias("body"))
+    )
+
+
+def poll_documents(responses: DataFrame) -> DataFrame:
+    """One row per poll with a successful runtime or server answer.
+
+    Output: poll_id, app_id, instance_index, ts, has_runtime, has_server,
+    runtime_fb, server_fb (VARIANT documents). Only the successful runtime
+    and server answers are read; the filter reaches the Parquet scan.
+    """
+    ok = responses.filter(F.col("action").isin(RUNTIME, SERVER) & (F.col("result") == 0))
+    return documents_of(poll_bodies(ok))
+
+
 def merge_admin_stats(responses: DataFrame, keep_documents: bool = False) -> DataFrame:
     """One stats row per poll: the runtime and server documents merged, server keys winning."""
-    polls = poll_documents(responses)
+    return merged_stats(poll_documents(responses), keep_documents)
+
+
+def merged_stats(polls: DataFrame, keep_documents: bool = False) -> DataFrame:
+    """Stats columns of polls with parsed documents (``documents_of``)."""
     sv, rt = F.col("server_fb"), F.col("runtime_fb")
     memory = _pick(sv, rt, "memory")
     sessions = _pick(sv, rt, "sessions")
