@@ -62,6 +62,36 @@ def metric_envelopes(points: DataFrame, max_points: int = ENVELOPE_POINTS, windo
     )
 
 
+def double_text(d: Column) -> Column:
+    """The shortest text of a double, plain between 1e-4 and 1e16, else like '1.5e-05'.
+
+    Spark's cast prints the same shortest digits but switches to exponent
+    notation outside [1e-3, 1e7); this rewrites those cases from the digits
+    and the exponent, so values print as common JSON and SQL tools print them.
+    """
+    t = d.cast("string")
+    sci = t.contains("E")
+    neg = t.startswith("-")
+    mantissa = F.regexp_extract(t, r"^-?([0-9.]+)E", 1)
+    exp = F.regexp_extract(t, r"E(-?[0-9]+)$", 1).cast("int")
+    digits = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"0+$", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    n = F.length(digits)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.when(n > exp + 1, F.concat(F.substring(digits, F.lit(1), exp + 1), F.lit("."), F.substring(digits, exp + 2, 1 << 20))).otherwise(
+        F.concat(digits, F.repeat(F.lit("0"), exp + 1 - n), F.lit(".0"))
+    )
+    tail = F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, 1 << 20))).otherwise(F.lit(""))
+    magnitude = F.abs(exp).cast("string")
+    exp_text = F.concat(
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(exp) < 10, F.concat(F.lit("0"), magnitude)).otherwise(magnitude),
+    )
+    scientific = F.concat(F.substring(digits, 1, 1), tail, F.lit("e"), exp_text)
+    body = F.when(exp == -4, small).when((exp >= 7) & (exp < 16), whole).otherwise(scientific)
+    return F.when(sci, F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)).otherwise(t)
+
+
 def _escape(text: Column, chars: str) -> Column:
     """Backslash-escape every character of ``chars`` in ``text``."""
     cls = "".join("\\" + c if c in "\\]^-[" else c for c in chars)
@@ -71,7 +101,7 @@ def _escape(text: Column, chars: str) -> Column:
 def _field_text(key: Column, v: Column) -> Column:
     value = (
         F.when(J.is_integer(v), F.concat(F.variant_get(v, "$", "string"), F.lit("i")))
-        .when(J.is_number(v), F.variant_get(v, "$", "double").cast("string"))
+        .when(J.is_number(v), double_text(F.variant_get(v, "$", "double")))
         .when(
             J.is_string(v),
             F.concat(F.lit('"'), F.regexp_replace(F.variant_get(v, "$", "string"), r'(["\\])', r"\\$1"), F.lit('"')),

@@ -68,3 +68,10 @@ def test_failed_deliveries_keep_their_document(spark):
 
     failed = SN.deliver_with_fallback(docs, broken).collect()
     assert all(not r.delivered and "collector down" in r.error and r.document for r in failed)
+
+
+def test_double_text_matches_common_rendering(spark):
+    values = [0.5, 7e-4, -7e-4, 1e-4, 1.5e-5, 1e-3, 1e7, 1.2345e7, 12345678.9, 9.99e15, 1e16, 1.2345e20, -3.5e-10, 123.456, 2.5e-200]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.t for r in df.select(P.double_text(df.v).alias("t")).collect()]
+    assert got == [repr(v) for v in values]
