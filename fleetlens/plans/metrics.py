@@ -257,3 +257,19 @@ def write_metric_ingest(spark: SparkSession, base_dir: str, samples_dst: str, qu
     points = _points(spark, base_dir)
     write_samples(S.point_samples(points).select(*S.SAMPLE_COLUMNS), samples_dst)
     write_quarantine(S.rejected_records(points), quarantine_dst)
+
+
+# Distinct apps and instances per integration and UTC day, over the ingested points.
+
+INTEGRATION_ADOPTION_SQL = (
+    "WITH s AS ("
+    + METRIC_INGEST_SQL
+    + """)
+SELECT tags['integration_name'] AS integration_name, CAST(ts AS DATE) AS day,
+       count(DISTINCT app_id) AS apps,
+       count(DISTINCT app_id || ':' || CAST(instance_index AS VARCHAR)) AS instances
+FROM s
+WHERE name = 'integration_usage' AND coalesce(tags['integration_name'], '') <> ''
+GROUP BY ALL
+"""
+)
