@@ -173,29 +173,29 @@ def merge_metric_streams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) used by the tests: envelopes parsed with DuckDB's JSON
-# functions into one row per point field.
+# functions into one row per point field (with the batch's received_at for arrival order).
 
 METRIC_INGEST_SQL = """
 WITH b AS (SELECT DISTINCT ON (batch_id) * FROM metric_batches),
 e AS (
-  SELECT batch_id, app_id, instance_index, CAST(body AS JSON) AS doc
+  SELECT batch_id, app_id, instance_index, received_at, CAST(body AS JSON) AS doc
   FROM b WHERE json_valid(body)),
 m AS (
-  SELECT batch_id, app_id, instance_index, json_extract(doc, '$.metrics') AS ms
+  SELECT batch_id, app_id, instance_index, received_at, json_extract(doc, '$.metrics') AS ms
   FROM e WHERE json_type(doc) = 'OBJECT' AND json_type(doc, '$.metrics') = 'ARRAY'),
 p AS (
-  SELECT batch_id, app_id, instance_index, ms, unnest(range(CAST(json_array_length(ms) AS BIGINT))) AS pos
+  SELECT batch_id, app_id, instance_index, received_at, ms, unnest(range(CAST(json_array_length(ms) AS BIGINT))) AS pos
   FROM m),
 q AS (
-  SELECT batch_id, app_id, instance_index, pos, json_extract(ms, '$[' || pos || ']') AS pt FROM p),
+  SELECT batch_id, app_id, instance_index, received_at, pos, json_extract(ms, '$[' || pos || ']') AS pt FROM p),
 f AS (
-  SELECT batch_id, app_id, instance_index, pos,
+  SELECT batch_id, app_id, instance_index, received_at, pos,
          json_extract_string(pt, '$.name') AS name,
          coalesce(CAST(json_extract(pt, '$.tags') AS MAP(VARCHAR, VARCHAR)), MAP {}) AS tags,
          to_timestamp(CAST(json_extract(pt, '$.timestamp') AS DOUBLE)) AS ts,
          unnest(map_entries(CAST(json_extract(pt, '$.fields') AS MAP(VARCHAR, JSON)))) AS kv
   FROM q WHERE json_type(pt, '$.fields') = 'OBJECT')
-SELECT batch_id, CAST(pos AS INTEGER) AS pos, app_id, instance_index, ts, name, tags, kv.key AS field,
+SELECT batch_id, CAST(pos AS INTEGER) AS pos, app_id, instance_index, received_at, ts, name, tags, kv.key AS field,
        CASE WHEN json_type(kv.value) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(kv.value AS DOUBLE) END AS value,
        CASE WHEN json_type(kv.value) = 'VARCHAR' THEN json_extract_string(kv.value, '$') END AS value_text
 FROM f
@@ -273,3 +273,33 @@ WHERE name = 'integration_usage' AND coalesce(tags['integration_name'], '') <> '
 GROUP BY ALL
 """
 )
+
+
+# Support status of each app's newest reported runtime version, counted per status.
+
+VERSION_SUPPORT_REPORT_SQL = (
+    "WITH s AS ("
+    + METRIC_INGEST_SQL
+    + """),
+p AS (
+  SELECT DISTINCT ON (batch_id, pos) app_id, received_at, batch_id, pos, ts, tags['version'] AS version
+  FROM s WHERE name = 'runtime_version' AND tags['version'] IS NOT NULL),
+l AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY app_id ORDER BY ts DESC NULLS LAST, received_at, batch_id, pos) AS rn
+  FROM p),
+v AS (
+  SELECT regexp_extract(trim(version), '^([0-9]+(\\.[0-9]+){0,3})', 1) AS v FROM l WHERE rn = 1),
+n AS (
+  SELECT v, list_transform(string_split(v, '.'), lambda x: TRY_CAST(x AS INTEGER)) AS parts FROM v)
+SELECT CASE WHEN v IS NULL OR v = '' OR parts[1] IS NULL THEN 'unknown'
+            WHEN parts[1] < 6 THEN 'not_implemented'
+            WHEN parts[1] = 8 AND parts[2] = 24 THEN 'extended'
+            WHEN parts[1] < 9 THEN 'end_of_support'
+            WHEN (parts[1] = 9 AND parts[2] = 24) OR (parts[1] = 10 AND parts[2] = 24) OR parts[1] = 11
+              THEN 'maintained'
+            ELSE 'unmaintained' END AS status,
+       count(*) AS apps
+FROM n GROUP BY 1
+"""
+)
