@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import SPACES, row_key, stored
+from fleetlens.llm.tables import SPACES, row_key, stored, words
 from fleetlens.sources.tables import read_table
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -21,14 +21,6 @@ SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 3
 
 
-def _words(text: str) -> Column:
-    """The words of a text column. Splitting at one character is several times faster than at a pattern."""
-    spaced = F.col(text)
-    for space in SPACES[1:]:
-        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    return F.array_remove(F.split(spaced, " "), "")
-
-
 def _repeated_words(frame: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: the words inside windows that occur twice or more in the text.
 
@@ -70,7 +62,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         row_key("doc_id", "source", "text").alias("row_key"), "doc_id", "source", F.coalesce("text", F.lit("")).alias("text")
     )
-    rows = _repeated_words(rows.withColumn("words", _words("text")))
+    rows = _repeated_words(rows.withColumn("words", words("text")))
     rows = rows.withColumn("n_words", F.size("words").cast("long")).withColumn(
         "word_chars", F.length(F.array_join("words", "")).cast("long")
     ).drop("words")

@@ -32,6 +32,14 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*[F.col(c) for c in columns])
 
 
+def words(text: str) -> Column:
+    """The words of a text column. Splitting at one character is several times faster than at a pattern."""
+    spaced = F.col(text)
+    for space in SPACES[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(spaced, " "), "")
+
+
 def word_count(text: str) -> Column:
     """Number of words in a text column; 0 for null."""
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
