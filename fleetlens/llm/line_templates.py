@@ -33,8 +33,8 @@ def recurring_lines(
     ``text_key`` is the 64-bit hash of ``text`` and ``line`` the line's place from 0.
     Texts that repeat exactly count once. Lines of fewer than ``least_words`` words
     are left alone, for short ones recur by chance. Where more than
-    ``most_variable`` of a line's words would be variable, the line as it is (with
-    masked numbers) is its own template.
+    ``most_variable`` of a line's words would be variable, the line as it is is its
+    own template.
     """
     lines = documents.where("text IS NOT NULL").select(
         F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content")
@@ -45,14 +45,16 @@ def recurring_lines(
     shared = stored(shared.select("leaf"), "shared-leaves")
 
     found = lines.select("text_key", "line", "leaf", "words").join(shared, "leaf")
-    found = stored(found.select("text_key", "line", "leaf", F.transform("words", _masked).alias("words")), "shared-lines")
+    found = found.select("text_key", "line", "leaf", F.xxhash64("words").alias("exact"), F.transform("words", _masked).alias("words"))
+    found = stored(found, "shared-lines")
     found = found.withColumn("variant", F.xxhash64("words"))
     variants = found.groupBy("variant").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
     places = stored(
         variants.select("variant", "leaf", "n", F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("place", "word")),
         "line-words",
     )
-    kept = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_documents).drop("n")
+    kept = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_documents)
+    kept = kept.where(F.col("word") != F.xxhash64(F.lit(FIELD))).drop("n")
     sizes = variants.select("variant", F.size("words").alias("size"))
     templates = (
         places.join(kept, ["leaf", "place", "word"]).groupBy("variant", "leaf")
@@ -60,8 +62,8 @@ def recurring_lines(
         .join(sizes, "variant").where(F.col("kept") >= (1 - most_variable) * F.col("size"))
         .select("variant", F.xxhash64("leaf", "words").alias("template"))
     )
-    matched = found.select("text_key", "line", "variant").join(templates, "variant", "left")
-    matched = stored(matched.select("text_key", "line", F.coalesce("template", "variant").alias("template")).distinct(), "line-templates")
+    matched = found.select("text_key", "line", "variant", "exact").join(templates, "variant", "left")
+    matched = stored(matched.select("text_key", "line", F.coalesce("template", "exact").alias("template")).distinct(), "line-templates")
     recurring = matched.select("template", "text_key").distinct().groupBy("template").count()
     return matched.join(recurring.where(F.col("count") >= least_documents), "template").select("text_key", "line")
 

@@ -290,7 +290,7 @@ def family_edges(
 
 def near_duplicates(
     documents: DataFrame, similarity: float = 0.75, width: int = 5, recall: float = 0.9999,
-    node_limit: int = 128, levels: int = 8,
+    node_limit: int = 128, levels: int = 4,
 ) -> DataFrame:
     """The near-duplicate group of every document.
 
@@ -315,7 +315,9 @@ def near_duplicates(
     edges = candidate_edges(sets.select("set_id", "signature"), similarity, recall, node_limit, levels)
     families = connected_components(edges).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
     families = stored(families.join(sets.select("set_id", "row_key", "n_shingles"), "set_id"), "families")
-    chosen = documents.select(row_key("doc_id", "text").alias("row_key"), "text").join(families.select("row_key", "set_id"), "row_key")
+    # Both sides grow with the corpus, so neither is ever sent to all executors.
+    members = families.select("row_key", "set_id").hint("merge")
+    chosen = documents.select(row_key("doc_id", "text").alias("row_key"), "text").join(members, "row_key")
     texts = stored(chosen.select("set_id", "text").dropDuplicates(["set_id"]), "family-texts")
     links = family_edges(families.drop("row_key"), lambda members: members.join(texts, "set_id"), similarity, width)
     labels = connected_components(links).withColumnRenamed("node", "set_id")
