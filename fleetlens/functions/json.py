@@ -10,7 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+# 917.0 is held as a decimal without its trailing zero, 917 as an integer. Only
+# integers of 19 digits or more, which no integer type holds, are decimals too.
+INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 
 
 def is_number(v: Column) -> Column:

@@ -28,11 +28,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``; it must
     be shared storage every executor can reach. Only when the setting is
-    unset (local runs and tests) a fresh local folder is made and recorded.
+    unset (local runs and tests) a fresh local folder is made and recorded; on a
+    cluster a missing setting is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     global _LOCAL_CHECKPOINT_DIR
     if _LOCAL_CHECKPOINT_DIR is None:
         # The setting is static once the session runs, so the local folder is

@@ -60,7 +60,7 @@ def parse_log_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     # console stream
     stamp = F.regexp_extract(line, CONSOLE_TIME, 1)
     has_time = stamp != ""
-    rest = F.when(has_time, F.substring(line, 25, 1 << 30)).otherwise(line)
+    rest = F.when(has_time, F.substring(line, F.lit(25), F.length(line))).otherwise(line)
     body_ok = rest.rlike(CONSOLE_BODY)
     con_level = F.when(body_ok, F.regexp_extract(rest, CONSOLE_BODY, 1))
     con_node = F.when(body_ok, F.regexp_extract(rest, CONSOLE_BODY, 2))
@@ -97,7 +97,7 @@ def extract_snapshots(lines: DataFrame, marker: str = SNAPSHOT_MARKER) -> DataFr
         .select("offset", "app_id", "instance_index", "received_at", "line")
         .dropDuplicates(["offset"])
     )
-    text = F.substring(F.col("line"), F.instr(F.col("line"), marker) + len(marker), 1 << 30)
+    text = F.substring(F.col("line"), F.instr(F.col("line"), marker) + len(marker), F.length("line"))
     doc = F.try_parse_json(text)
     ok = doc.isNotNull() & J.is_object(doc)
 

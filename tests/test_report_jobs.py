@@ -181,8 +181,11 @@ def test_catalog_files_and_counters(spark, folder):
             for out, src in database.D.RATE_COUNTERS:
                 counters.append((p.poll_id, s["datname"], out, None if s[src] is None else float(s[src])))
         if p.bgwriter is not None:
-            for out, src in database.D.WRITER_COUNTERS:
-                counters.append((p.poll_id, None, out, None if p.bgwriter[src] is None else float(p.bgwriter[src])))
+            for name in (
+                "buffers_alloc", "buffers_backend", "buffers_backend_fsync", "buffers_checkpoint", "buffers_clean", "checkpoints_req",
+                "checkpoints_timed", "maxwritten_clean", "checkpoint_sync_time", "checkpoint_write_time",
+            ):
+                counters.append((p.poll_id, None, name, None if p.bgwriter[name] is None else float(p.bgwriter[name])))
         if p.archiver is not None:
             for out, src in database.D.ARCHIVER_COUNTERS:
                 counters.append((p.poll_id, None, out, None if p.archiver[src] is None else float(p.archiver[src])))
