@@ -77,6 +77,8 @@ def without_recurring_lines(documents: DataFrame, most_removed: float = 0.8, **l
     as they are. ``limits`` are those of ``recurring_lines``.
     """
     dropped = recurring_lines(documents, **limits).groupBy("text_key").agg(F.collect_set("line").alias("_dropped"))
+    # The list of lines grows with the corpus, so it is never sent to all executors.
+    dropped = dropped.hint("merge")
     rows = documents.withColumn("_text_key", F.xxhash64("text")).join(dropped, F.col("_text_key") == F.col("text_key"), "left")
     rows = rows.withColumn("_lines", F.split("text", "\n"))
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
