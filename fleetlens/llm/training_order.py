@@ -123,7 +123,8 @@ def training_sequences(
     packed = stored(packed_sequences(documents, token_ranks(ranks), length), "sequences")
     parts = packed.groupBy("part").count()
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.withColumn("offset", F.coalesce(F.sum("count").over(before), F.lit(0))).select("part", "offset")
+    # Stored, this table of one row per partition has a known small size, so the tokens are not shuffled to meet it.
+    offsets = stored(parts.withColumn("offset", F.coalesce(F.sum("count").over(before), F.lit(0))).select("part", "offset"), "offsets")
     count = packed.count()
 
     @F.pandas_udf("long")
