@@ -15,6 +15,19 @@ NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 INTEGER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
 
 
+def parse_document(text: Column) -> Column:
+    """The text as VARIANT when it is one complete JSON value, else NULL.
+
+    A JSON parser stops where the first value ends and ignores what follows. So the
+    text is parsed as the first item of a list that ends with the text's hash, which
+    is found in its place only if the text holds exactly one value.
+    """
+    end = F.xxhash64(text)
+    listed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end.cast("string"), F.lit("]"))))
+    whole = F.filter(listed, lambda v: F.try_variant_get(v, "$[1]", "bigint") == end)
+    return F.try_variant_get(F.get(whole, F.lit(0)), "$[0]", "variant")
+
+
 def is_number(v: Column) -> Column:
     return F.schema_of_variant(v).rlike(NUMBER_TYPES)
 

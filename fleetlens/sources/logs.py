@@ -51,11 +51,19 @@ def parse_log_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     is_app = F.col("stream") == "app"
 
     # app stream: from_json to map<string,string> keeps string values as they
-    # are and renders other values as their JSON text.
-    obj = F.from_json(line, "map<string,string>")
+    # are and renders other values as their JSON text. The hash after the line is
+    # found in its place only if the line holds one object and nothing else.
+    end = F.xxhash64(line).cast("string")
+    listed = F.from_json(
+        F.concat(F.lit("["), line, F.lit(',{"end":'), end, F.lit("}]")),
+        "array<map<string,string>>", {"allowSingleQuotes": "false"},
+    )
+    whole = F.filter(F.array(listed), lambda items: F.get(items, F.lit(1)).getItem("end") == end)
+    obj = F.get(F.get(whole, F.lit(0)), F.lit(0))
     app_ts = F.timestamp_millis(obj.getItem("timestamp").try_cast("bigint"))
     reserved = F.array(*[F.lit(k) for k in RESERVED_KEYS])
-    app_attrs = F.map_filter(obj, lambda k, v: ~F.array_contains(reserved, k))
+    others = F.map_filter(obj, lambda k, v: ~F.array_contains(reserved, k))
+    app_attrs = F.transform_values(others, lambda k, v: F.coalesce(v, F.lit("null")))
 
     # console stream
     stamp = F.regexp_extract(line, CONSOLE_TIME, 1)
@@ -98,7 +106,7 @@ def extract_snapshots(lines: DataFrame, marker: str = SNAPSHOT_MARKER) -> DataFr
         .dropDuplicates(["offset"])
     )
     text = F.substring(F.col("line"), F.instr(F.col("line"), marker) + len(marker), F.length("line"))
-    doc = F.try_parse_json(text)
+    doc = J.parse_document(text)
     ok = doc.isNotNull() & J.is_object(doc)
 
     def get(path: str, t: str):

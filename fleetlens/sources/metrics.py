@@ -34,7 +34,7 @@ def parse_envelopes(batches: DataFrame, dedupe: bool = True) -> DataFrame:
     VARIANT), ts, error, raw. Streams pass ``dedupe=False`` and rely on
     their sink being idempotent instead of unbounded de-duplication state.
     """
-    doc = F.try_parse_json(F.col("body"))
+    doc = J.parse_document(F.col("body"))
     src = batches.select("batch_id", "app_id", "instance_index", "received_at", "body")
     if dedupe:
         src = src.dropDuplicates(["batch_id"])
