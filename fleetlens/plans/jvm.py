@@ -94,35 +94,33 @@ def critical_log_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def instance_probes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probe rows per instance poll derived from the admin answers.
+    """One row per instance poll: its probe of process and ping, and its health and critical-log answers.
 
-    A poll with any answer has a process (pid is the instance index); ping
-    succeeds unless every answer of the poll was unreachable; the state is
-    'running' when the runtime answered; health and critical-log counts come
-    from their own answers.
+    Polls with answers but no probe have ``probed`` false. A poll that landed
+    several probes keeps the latest.
     """
     resp = A.with_documents(_responses(spark, base_dir))
-    health_state = F.when(
-        (F.col("action") == A.HEALTH) & (F.col("result") == 0),
-        F.try_variant_get(F.col("feedback"), "$.health", "string"),
-    )
+    ok = F.col("result") == 0
+    health_state = F.when((F.col("action") == A.HEALTH) & ok, F.try_variant_get(F.col("feedback"), "$.health", "string"))
     errors = F.try_variant_get(F.col("feedback"), "$.errors", "array<variant>")
-    return resp.groupBy("poll_id").agg(
-        F.first("app_id").alias("app_id"),
-        F.first("instance_index").alias("pid"),
-        F.first("instance_index").alias("instance_index"),
-        F.min("ts").alias("ts"),
-        F.lit(True).alias("pid_alive"),
-        F.max((F.col("result") != V.UNREACHABLE).cast("int")).cast("boolean").alias("ping"),
-        F.when(F.max(((F.col("action") == A.RUNTIME) & (F.col("result") == 0)).cast("int")) == 1, F.lit("running"))
-        .otherwise(F.lit("unknown"))
-        .alias("state"),
+    answers = resp.groupBy("poll_id").agg(
+        F.min(F.struct("app_id", "instance_index", "ts")).alias("answered"),
         F.max(F.when(F.col("action") == A.HEALTH, F.col("result"))).alias("health_result"),
         F.max(F.when(F.col("action") == A.HEALTH, F.col("cause"))).alias("health_cause"),
         F.max(health_state).alias("health"),
-        F.max(F.when((F.col("action") == A.CRITICAL_LOGS) & (F.col("result") == 0), F.size(errors))).alias(
-            "critical_count"
-        ),
+        F.max(F.when((F.col("action") == A.CRITICAL_LOGS) & ok, F.size(errors))).alias("critical_count"),
+    )
+    columns = ["app_id", "instance_index", "ts", "pid", "pid_alive", "ping", F.lower("runtime_status").alias("state")]
+    probes = read_table(spark, base_dir, "instance_probes").groupBy("poll_id").agg(
+        F.max_by(F.struct(*columns), F.struct("ts", "pid", "pid_alive", "ping", "runtime_status")).alias("probe")
+    )
+    both = answers.join(probes, "poll_id", "full")
+    return both.select(
+        "poll_id",
+        *[F.coalesce(f"probe.{c}", f"answered.{c}").alias(c) for c in ("app_id", "instance_index", "ts")],
+        F.col("probe").isNotNull().alias("probed"),
+        *[F.col(f"probe.{c}").alias(c) for c in ("pid", "pid_alive", "ping", "state")],
+        "health_result", "health_cause", "health", "critical_count",
     )
 
 

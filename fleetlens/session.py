@@ -13,10 +13,15 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (idempotent)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+#: What all jobs count on: UTC times, and of a key that a JSON object repeats, the last value.
+JOB_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def use_job_settings(spark: SparkSession) -> SparkSession:
+    """Set ``JOB_SETTINGS`` in the session (idempotent)."""
+    for name, value in JOB_SETTINGS.items():
+        if spark.conf.get(name, None) != value:
+            spark.conf.set(name, value)
     return spark
 
 

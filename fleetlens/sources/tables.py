@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlens.session import use_utc
+from fleetlens.session import use_job_settings
 
 TABLES = (
     "apps",
@@ -24,5 +24,5 @@ TABLES = (
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table. Column pruning and filters reach the Parquet scan."""
-    use_utc(spark)
+    use_job_settings(spark)
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
