@@ -1,9 +1,11 @@
 """Text quality from compression: a text is good if good text helps to compress it.
 
 Two zstandard dictionaries hold samples of good and of bad labelled text. Every
-text is compressed with each. The difference of the sizes, per byte of the text
-and relative to their sum, is turned into the probability of a good text by a
-logistic curve fitted to labelled texts that are in neither dictionary.
+text is compressed with each, in pieces that all start afresh from the
+dictionary, for later in a long piece the text's own content serves the matches.
+The difference of the sizes over all pieces, per byte of the text and relative to
+their sum, is turned into the probability of a good text by a logistic curve
+fitted to labelled texts that are in neither dictionary.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from fleetlens.llm.tables import fold, stored
 from fleetlens.sources.tables import read_table
 
 
+#: Bytes that are compressed at a time, about the length of a common text.
+PIECE_BYTES = 2048
+
+
 class QualityModel(NamedTuple):
     """The fitted model."""
 
@@ -50,7 +56,8 @@ def size_differences(texts: list[str | None], compressors: list[zstandard.ZstdCo
     out = np.zeros((len(texts), 2))
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "replace")
-        good, bad = (len(c.compress(data)) for c in compressors)
+        pieces = [data[at : at + PIECE_BYTES] for at in range(0, max(1, len(data)), PIECE_BYTES)]
+        good, bad = (sum(len(c.compress(piece)) for piece in pieces) for c in compressors)
         out[i] = (bad - good) / max(1, len(data)), (bad - good) / (bad + good)
     return out
 

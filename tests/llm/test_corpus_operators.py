@@ -178,6 +178,16 @@ def test_quality_tells_noise_from_text(spark):
     assert {r.score for r in quality.quality_scores(fresh, none).collect()} == {0.5}
 
 
+def test_quality_of_a_text_does_not_depend_on_its_length(spark):
+    """The noise is invented. A long text is judged by all of it, not by its beginning."""
+    noise = lambda i, words: " ".join(w + "%%%" for w in made_text(i, words).split())
+    labelled = [(noise(i, 60), 0) for i in range(120)] + [(made_text(i, 60), 1) for i in range(200, 400)]
+    model = quality.fit_quality(spark.createDataFrame(labelled, "text string, quality int"), sample_bytes=1 << 15)
+    texts = [made_text(1000, 200_000), noise(1001, 200_000), made_text(1002, 500) + " " + noise(1003, 100_000)]
+    scores = {r.doc_id: r.score for r in quality.quality_scores(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), model).collect()}
+    assert scores[0] > 0.9 and scores[1] < 0.1 and scores[2] < 0.1
+
+
 def test_rules_equal_plain_counts(documents):
     texts = {r.doc_id: r.text or "" for r in documents.collect()}
     for r in line_frequency.quality_rules(documents).collect():
