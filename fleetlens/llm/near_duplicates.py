@@ -26,12 +26,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.components import connected_components
 from fleetlens.llm.shingles import chunks, keys, mix, shingle_sets
-from fleetlens.llm.tables import row_key, stored
+from fleetlens.llm.tables import WORD, row_key, stored
 from fleetlens.sources.tables import read_table
 
 #: Minwise tokens of a signature.
@@ -288,23 +288,15 @@ def family_edges(
     return edges.union(confirmed(with_text(every.union(visitors).distinct()), similarity, width))
 
 
-def near_duplicates(
+def linked_rows(
     documents: DataFrame, similarity: float = 0.75, width: int = 5, recall: float = 0.9999,
     node_limit: int = 128, levels: int = 4,
 ) -> DataFrame:
-    """The near-duplicate group of every document.
-
-    Two documents are linked when the Jaccard similarity of their sets of
-    ``width``-word shingles is ``similarity`` or more; a text with fewer words has
-    its whole word sequence as its one shingle. Returns, for each row of
-    ``documents`` (``doc_id`` and ``text``; other columns are ignored):
-    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable
-    over links) and ``kept`` (whether that is the document itself).
+    """``(doc_id, row_key, n_shingles, component, component_id)`` of every row, as ``near_duplicates`` links them.
 
-    Rows with a null or empty text, or one without words, are linked with
-    nothing. Repeated rows are each returned, with the same result. A row without
-    a ``doc_id`` takes part in links, but never names a group while another row of
-    it has an id.
+    ``row_key`` is that of ``doc_id`` and ``text``. ``component`` names the group by
+    one of its shingle sets, whatever ids its rows have; it is null for a text
+    without words. ``component_id`` is the group's smallest ``doc_id``.
     """
     rows = stored(sketches(documents, width), "sketches")
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
@@ -323,25 +315,46 @@ def near_duplicates(
     labels = connected_components(links).withColumnRenamed("node", "set_id")
     named = sets.select("set_id", "doc_id").join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(smallest, "component").select("set_id", "component_id")
-    return rows.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        "doc_id", "n_shingles",
+    named = named.join(smallest, "component").select("set_id", "component", "component_id")
+    return rows.select("doc_id", "row_key", "n_shingles", "set_id").join(named, "set_id", "left").select(
+        "doc_id", "row_key", "n_shingles", "component",
         F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    )
+
+
+def near_duplicates(documents: DataFrame, **limits: float) -> DataFrame:
+    """The near-duplicate group of every document.
+
+    Two documents are linked when the Jaccard similarity of their sets of
+    ``width``-word shingles is ``similarity`` or more; a text with fewer words has
+    its whole word sequence as its one shingle. Returns, for each row of
+    ``documents`` (``doc_id`` and ``text``; other columns are ignored):
+    ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable
+    over links) and ``kept`` (whether that is the document itself).
+
+    Rows with a null or empty text, or one without words, are linked with
+    nothing. Repeated rows are each returned, with the same result. A row without
+    a ``doc_id`` takes part in links, but never names a group while another row of
+    it has an id. ``limits`` are those of ``linked_rows``.
+    """
+    return linked_rows(documents, **limits).select("doc_id", "n_shingles", "component_id").withColumn(
+        "kept", F.col("doc_id").eqNullSafe(F.col("component_id"))
+    )
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each near-duplicate group, with all its columns.
 
-    Documents without words all stay. Of rows that repeat a kept ``doc_id``, one stays.
+    It is the one with the smallest ``doc_id``; ids that are null or repeat never
+    decide how many texts stay. Documents without words all stay.
     """
-    groups = near_duplicates(documents)
-    kept = groups.where("kept AND n_shingles > 0").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"), "text")
-    wordy = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    empty = documents.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    alone = wordy.join(kept, wordy["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    return alone.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place").unionByName(empty)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = linked_rows(documents).where("component IS NOT NULL").groupBy("component").agg(first.alias("_kept"))
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    keyed = documents.where(has_words).withColumn("_key", row_key("doc_id", "text"))
+    # The list of rows grows with the corpus, so it is never sent to all executors.
+    alone = keyed.join(kept.select("_kept").hint("merge"), F.col("_key") == F.col("_kept"), "left_semi")
+    return alone.dropDuplicates(["_key"]).drop("_key").unionByName(documents.where(~has_words))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -93,6 +93,13 @@ def test_pipeline_step_keeps_one_of_each_group(documents):
     assert {900, 901, 902, 903, 908} <= set(ids) and not {1, 2, 904} & set(ids)
 
 
+def test_ids_do_not_decide_which_texts_stay(spark):
+    texts = [made_text(i, 60) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[2] + " more"), (3, texts[2]), (7, texts[3]), (7, texts[4]), (7, texts[4]), (None, None)]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], *rows[3:6], rows[7]], key=str)
+
+
 def test_components_of_a_long_path(spark):
     ids = [int(x) for x in np.random.default_rng(3).integers(-(2**62), 2**62, 300)]
     edges = spark.createDataFrame([*zip(ids[:-1], ids[1:]), (5, 5), (None, 5)], "a long, b long")
