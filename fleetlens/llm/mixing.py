@@ -9,11 +9,14 @@ document, so reruns agree.
 
 Ranks are never computed over a whole source in one task: each source is cut
 into about the square root of its number of documents rank bands, whose sizes
-show which band the target ends in; only that band and a few after it are ordered.
+show which band the target ends in; only that band is ordered. If it leaves a gap,
+the later documents that fit into the gap are searched in the same way.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +27,6 @@ from fleetlens.sources.tables import read_table
 WEIGHTS = (1, 2, 3)
 #: Most copies of one document that a mix may hold.
 MOST_COPIES = 3
-#: Rank bands that are searched for documents which fill a target to its end.
-END_BANDS = 4
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: int = MOST_COPIES) -> DataFrame:
@@ -110,47 +111,11 @@ def mix_sources(
         "rank", F.when((F.col("size") > 0) & (F.col("probability") > 0), _rank(F.col("probability"), F.col("preference")))
     ).withColumn("band", F.floor(F.col("rank") * F.col("bands")).cast("int"))
 
-    bands = ranked.where("band IS NOT NULL").groupBy("source", "band", "wanted").agg(F.sum("size").alias("band_size"))
-    upto = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
-    last = (
-        bands.withColumn("before", F.coalesce(F.sum("band_size").over(upto), F.lit(0)))
-        .where("before <= wanted").groupBy("source")
-        .agg(F.max("band").alias("last_band"), F.max_by(F.col("wanted") - F.col("before"), "band").alias("left"))
-        .withColumnRenamed("source", "_last_source")
-    )
-    ranked = ranked.join(last, F.col("source").eqNullSafe(F.col("_last_source")), "left")
-
-    item = "struct<size: bigint, row_key: bigint>"
-
-    def fill(state: Column, document: Column) -> Column:
-        left, taken, spare = state["left"], state["taken"], state["spare"]
-        own = F.struct(document["size"].alias("size"), document["row_key"].alias("row_key"))
-        return F.when(
-            document["size"] <= left,
-            F.struct(
-                (left - document["size"]).alias("left"), F.concat(taken, F.array(document["row_key"])).alias("taken"),
-                spare.alias("spare"),
-            ),
-        ).otherwise(F.struct(left.alias("left"), taken.alias("taken"), F.least(spare, own).alias("spare")))
-
-    def with_spare(state: Column) -> Column:
-        nearer = state["spare"]["size"] < 2 * state["left"]
-        return F.when(nearer, F.concat(state["taken"], F.array(state["spare"]["row_key"]))).otherwise(state["taken"])
-
-    start = F.struct(
-        F.col("left").cast("double").alias("left"), F.array().cast("array<bigint>").alias("taken"),
-        F.lit(None).cast(item).alias("spare"),
-    )
-    ending = (
-        ranked.where(F.col("band").between(F.col("last_band"), F.col("last_band") + END_BANDS - 1))
-        .groupBy("source", "left", "rank", "row_key").agg(F.sum("size").alias("size"))
-        .groupBy("source", "left").agg(F.sort_array(F.collect_list(F.struct("rank", "row_key", "size"))).alias("members"))
-        .select(F.explode(F.aggregate("members", start, fill, with_spare)).alias("_taken"))
-    )
-    extra = (F.col("band") < F.col("last_band")) | F.col("_taken").isNotNull()
+    items = ranked.where("band IS NOT NULL").groupBy("source", "wanted", "band", "rank", "row_key").agg(F.sum("size").alias("size"))
+    extra = _filled(stored(items, "ranks")).withColumnRenamed("row_key", "_taken")
     return (
-        ranked.join(ending, F.col("row_key") == F.col("_taken"), "left")
-        .withColumn("copies", F.col("whole") + F.coalesce(extra, F.lit(False)).cast("int"))
+        ranked.join(extra, F.col("row_key") == F.col("_taken"), "left")
+        .withColumn("copies", F.col("whole") + F.col("_taken").isNotNull().cast("int"))
         .select(
             "row_key", "doc_id", "source", "size", "source_size", "target", "copies",
             (F.col("size") * F.col("copies")).alias("taken"),
@@ -158,6 +123,57 @@ def mix_sources(
     )
 
 
+def _filled(items: DataFrame) -> DataFrame:
+    """``row_key`` of the items that fill each source to the size ``wanted``.
+
+    In the order of their ranks, every item is taken that still fits. Each pass takes
+    the whole bands before the one in which the gap ends, and what fits of that one.
+    The next pass has only later items that fit into the gap left, which are soon
+    none.
+    """
+
+    def fill(state: Column, item: Column) -> Column:
+        fits = item["size"] <= state["left"]
+        return F.struct(
+            F.when(fits, state["left"] - item["size"]).otherwise(state["left"]).alias("left"),
+            F.when(fits, F.concat(state["taken"], F.array(item["row_key"]))).otherwise(state["taken"]).alias("taken"),
+        )
+
+    upto = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.struct(F.col("left").cast("double").alias("left"), F.array().cast("array<bigint>").alias("taken"))
+    columns = ["source", "left", "band", "rank", "row_key", "size"]
+    rest = items.withColumn("left", F.col("wanted")).where("size <= left").select(columns)
+    gaps, taken = [items.groupBy("source").agg(F.first("wanted").alias("left"), F.lit(-1).alias("end"))], []
+    while not rest.isEmpty():
+        bands = rest.groupBy("source", "left", "band").agg(F.sum("size").alias("band_size"))
+        ends = (
+            bands.withColumn("before", F.coalesce(F.sum("band_size").over(upto), F.lit(0))).where("before <= left")
+            .groupBy("source").agg(F.max("band").alias("end"), F.max_by(F.col("left") - F.col("before"), "band").alias("left"))
+        )
+        ends = stored(ends.withColumnRenamed("source", "_source"), "ends")
+        placed = rest.drop("left").join(ends, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+        ending = (
+            placed.where("band = end").groupBy("source", "end", "left")
+            .agg(F.sort_array(F.collect_list(F.struct("rank", "row_key", "size"))).alias("members"))
+            .select("source", "end", F.aggregate("members", start, fill).alias("filled"))
+        )
+        ending = stored(ending.select("source", "end", "filled.left", "filled.taken"), "ending")
+        taken += [placed.where("band < end").select("row_key"), ending.select(F.explode("taken").alias("row_key"))]
+        gaps.append(ending.select("source", "left", "end"))
+        after = ending.select(F.col("source").alias("_source"), "left", "end")
+        rest = rest.drop("left").join(after, F.col("source").eqNullSafe(F.col("_source"))).where("band > end AND size <= left")
+        rest = stored(rest.select(columns), "later-ranks")
+    found = reduce(DataFrame.union, taken, items.select("row_key").limit(0))
+    found = stored(found, "extra")
+    # Every item that is left is larger than the gap of its source.
+    last = reduce(DataFrame.union, gaps).groupBy(F.col("source").alias("_source")).agg(F.max_by("left", "end").alias("left"))
+    spare = (
+        items.join(found, "row_key", "left_anti").groupBy("source").agg(F.min(F.struct("size", "row_key")).alias("spare"))
+        .join(last, F.col("source").eqNullSafe(F.col("_source"))).where("spare.size < 2 * left").select("spare.row_key")
+    )
+    return found.union(spare)
+
+
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as the mix takes it, with all their columns."""
     copies = mix_sources(documents).where("copies > 0").select(F.col("row_key").alias("_key"), "copies").distinct()

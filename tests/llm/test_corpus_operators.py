@@ -118,6 +118,19 @@ def test_mix_meets_targets_and_repeats(documents):
     assert mixing.mixed_documents(documents).count() == sum(r.copies for r in first)
 
 
+def test_very_long_documents_leave_no_gap(spark):
+    """Short documents could fill every gap, wherever in the order the long ones fall."""
+    draw = random.Random(12)
+    rows = [(i, "w " * draw.randrange(20, 800), "ab"[i % 2]) for i in range(2000)]
+    rows += [(5000 + i, "w " * 60_000, "ab"[i % 2]) for i in range(16)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2):
+        mix = mixing.mix_sources(documents, weights=(1, 5), seed=seed).collect()
+        for source in "ab":
+            own = [r for r in mix if r.source == source]
+            assert abs(sum(r.taken for r in own) - own[0].target) <= 20
+
+
 def test_targets_are_shared_until_none_is_above_its_stop(spark):
     sizes = {"a": 10, "b": 500, "c": 90, "d": 0, "é": 300, None: 100}
     frame = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
