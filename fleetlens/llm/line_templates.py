@@ -5,7 +5,8 @@ their leading words, where a word with a digit stands for any such word. In a le
 that many documents share, each place of the line keeps the words that many
 documents have there; other words become variable fields. Lines that agree in
 their number of words and all kept words have one template. A template that
-recurs in many documents is page furniture, and its lines are dropped.
+recurs in many documents is page furniture, and its lines are dropped. So are lines
+that a few unrelated documents share word for word.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.near_duplicates import linked_rows
 from fleetlens.llm.tables import stored, words
 from fleetlens.sources.tables import read_table
 
@@ -26,34 +28,40 @@ def _masked(word: Column) -> Column:
 
 
 def recurring_lines(
-    documents: DataFrame, least_documents: int = 20, least_words: int = 5, most_variable: float = 0.4,
+    documents: DataFrame, least_documents: int = 3, least_variants: int = 20, least_words: int = 5, most_variable: float = 0.4,
 ) -> DataFrame:
-    """``(text_key, line)`` of every line whose template stands in ``least_documents`` different texts or more.
+    """``(text_key, line)`` of every line that recurs in ``least_documents`` unrelated texts or more.
 
     ``text_key`` is the 64-bit hash of ``text`` and ``line`` the line's place from 0.
-    Texts that repeat exactly count once. Lines of fewer than ``least_words`` words
-    are left alone, for short ones recur by chance. Where more than
-    ``most_variable`` of a line's words would be variable, the line as it is is its
-    own template.
+    Texts that are copies or near copies of each other count once, so their own
+    content does not recur. Words with a digit may differ. Lines in which other words
+    differ too need ``least_variants`` unrelated texts with their template, for
+    many lines begin alike by chance. Lines of fewer than ``least_words`` words are
+    left alone, for short ones recur by chance. Where more than ``most_variable`` of
+    a line's words would be variable, the line as it is is its own template.
     """
     lines = documents.where("text IS NOT NULL").select(
         F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     lines = lines.withColumn("words", words("content")).where(F.size("words") >= least_words)
-    lines = lines.withColumn("leaf", F.xxhash64(F.size("words"), F.transform(F.slice("words", 1, DEPTH), _masked)))
-    shared = lines.select("leaf", "text_key").distinct().groupBy("leaf").count().where(F.col("count") >= least_documents)
-    shared = stored(shared.select("leaf"), "shared-leaves")
-
-    found = lines.select("text_key", "line", "leaf", "words").join(shared, "leaf")
-    found = found.select("text_key", "line", "leaf", F.xxhash64("words").alias("exact"), F.transform("words", _masked).alias("words"))
-    found = stored(found, "shared-lines")
-    found = found.withColumn("variant", F.xxhash64("words"))
+    lines = lines.withColumn("exact", F.xxhash64("words")).withColumn("words", F.transform("words", _masked))
+    lines = lines.withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, DEPTH)))
+    fields = F.size("words") - F.size(F.array_remove("words", FIELD))
+    same = F.when(fields <= most_variable * F.size("words"), F.xxhash64("words")).otherwise(F.col("exact"))
+    keyed = stored(lines.select("text_key", "line", "leaf", same.alias("template")), "line-keys")
+
+    def shared(key: str, least: int) -> DataFrame:
+        return keyed.select(key, "text_key").distinct().groupBy(key).count().where(F.col("count") >= least).select(key)
+
+    alike = keyed.select("text_key", "line", "template").join(stored(shared("template", least_documents), "shared-templates"), "template")
+    found = lines.select("text_key", "line", "leaf", "words").join(stored(shared("leaf", least_variants), "shared-leaves"), "leaf")
+    found = stored(found, "shared-lines").withColumn("variant", F.xxhash64("words"))
     variants = found.groupBy("variant").agg(F.first("leaf").alias("leaf"), F.first("words").alias("words"), F.count(F.lit(1)).alias("n"))
     places = stored(
         variants.select("variant", "leaf", "n", F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("place", "word")),
         "line-words",
     )
-    kept = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_documents)
+    kept = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_variants)
     kept = kept.where(F.col("word") != F.xxhash64(F.lit(FIELD))).drop("n")
     sizes = variants.select("variant", F.size("words").alias("size"))
     templates = (
@@ -62,10 +70,17 @@ def recurring_lines(
         .join(sizes, "variant").where(F.col("kept") >= (1 - most_variable) * F.col("size"))
         .select("variant", F.xxhash64("leaf", "words").alias("template"))
     )
-    matched = found.select("text_key", "line", "variant", "exact").join(templates, "variant", "left")
-    matched = stored(matched.select("text_key", "line", F.coalesce("template", "exact").alias("template")).distinct(), "line-templates")
-    recurring = matched.select("template", "text_key").distinct().groupBy("template").count()
-    return matched.join(recurring.where(F.col("count") >= least_documents), "template").select("text_key", "line")
+    varied = found.select("text_key", "line", "variant").join(templates, "variant")
+    matched = alike.select("text_key", "line", "template", F.lit(least_documents).alias("least")).union(
+        varied.select("text_key", "line", "template", F.lit(least_variants).alias("least"))
+    )
+    matched = stored(matched.distinct(), "line-templates")
+    groups = linked_rows(documents.select(F.xxhash64("text").alias("doc_id"), "text")).where("component IS NOT NULL")
+    groups = stored(groups.select(F.col("doc_id").alias("text_key"), "component").distinct(), "text-groups")
+    carriers = matched.select("template", "least", "text_key").distinct().join(groups.hint("merge"), "text_key")
+    recurring = carriers.select("template", "least", "component").distinct().groupBy("template", "least").count()
+    recurring = recurring.where(F.col("count") >= F.col("least")).select("template", "least")
+    return matched.join(recurring, ["template", "least"]).select("text_key", "line").distinct()
 
 
 def without_recurring_lines(documents: DataFrame, most_removed: float = 0.8, **limits: float) -> DataFrame:

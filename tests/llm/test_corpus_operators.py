@@ -241,6 +241,16 @@ def test_recurring_templates_are_dropped(spark):
     assert got[200].text is None and got[201].text == ""
 
 
+def test_lines_of_a_few_unrelated_texts_are_dropped(spark):
+    """Near copies count once, so their own lines stay; what unrelated texts share goes from all of them."""
+    shared = "all rights of this page are reserved"
+    rows = [(i, f"{made_text(i, 60)}\n{shared}") for i in range(3)]
+    rows += [(10 + i, f"{made_text(50, 60)}\n{made_text(51, 60)}\n{i}\n{shared}") for i in range(5)]
+    rows += [(20 + i, f"{made_text(60 + i, 60)}\nonly two texts have this line") for i in range(2)]
+    got = {r.doc_id: r.text for r in line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: text.removesuffix("\n" + shared) for i, text in rows}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.normal(size=8).astype(np.float32).tolist()) for i in range(700)]
