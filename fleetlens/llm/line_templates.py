@@ -83,13 +83,13 @@ def recurring_lines(
     return matched.join(recurring, ["template", "least"]).select("text_key", "line").distinct()
 
 
-def without_recurring_lines(documents: DataFrame, most_removed: float = 0.8, **limits: float) -> DataFrame:
+def without_recurring_lines(documents: DataFrame, **limits: float) -> DataFrame:
     """``documents`` with recurring lines dropped from ``text``, and ``n_lines`` and ``n_dropped`` added.
 
-    A text that would lose more than ``most_removed`` of its lines' characters stays
-    whole: it is a copy of other texts rather than a text with page furniture, and
-    whole copies are a matter for document deduplication. Null and empty texts stay
-    as they are. ``limits`` are those of ``recurring_lines``.
+    A text that holds nothing else becomes empty. Copies of a text keep what only
+    they share, for they count as one text; they are a matter for document
+    deduplication. Null and empty texts stay as they are. ``limits`` are those of
+    ``recurring_lines``.
     """
     dropped = recurring_lines(documents, **limits).groupBy("text_key").agg(F.collect_set("line").alias("_dropped"))
     # The list of lines grows with the corpus, so it is never sent to all executors.
@@ -98,12 +98,12 @@ def without_recurring_lines(documents: DataFrame, most_removed: float = 0.8, **l
     rows = rows.withColumn("_lines", F.split("text", "\n"))
     places = F.sequence(F.lit(0), F.size("_lines") - 1)
     left = F.transform(F.array_except(places, F.col("_dropped")), lambda i: F.get("_lines", i))
-    rows = rows.withColumn("_left", F.when(F.col("_dropped").isNotNull(), F.array_join(left, "\n")))
-    changed = F.col("_left").isNotNull() & (F.length("_left") >= (1 - most_removed) * F.length("text"))
-    return rows.withColumn("_changed", F.coalesce(changed, F.lit(False))).select(
-        *[F.when(F.col("_changed"), F.col("_left")).otherwise(F.col("text")).alias("text") if c == "text" else documents[c] for c in documents.columns],
+    changed = F.col("_dropped").isNotNull()
+    text = F.when(changed, F.array_join(left, "\n")).otherwise(F.col("text")).alias("text")
+    return rows.select(
+        *[text if c == "text" else documents[c] for c in documents.columns],
         F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
-        F.when(F.col("_changed"), F.size("_dropped")).otherwise(F.lit(0)).alias("n_dropped"),
+        F.when(changed, F.size("_dropped")).otherwise(F.lit(0)).alias("n_dropped"),
     )
 
 

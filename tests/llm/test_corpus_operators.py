@@ -251,6 +251,13 @@ def test_lines_of_a_few_unrelated_texts_are_dropped(spark):
     assert got == {i: text.removesuffix("\n" + shared) for i, text in rows}
 
 
+def test_texts_of_recurring_lines_alone_become_empty(spark):
+    lines = [made_text(i, 12) for i in range(6)]
+    rows = [(i, "\n".join(lines[(i + k) % 6] for k in (0, 1, 3))) for i in range(6)]
+    got = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.text, r.n_lines, r.n_dropped) for r in got} == {("", 3, 3)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     rows = [(i, draw.normal(size=8).astype(np.float32).tolist()) for i in range(700)]
