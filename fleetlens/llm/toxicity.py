@@ -82,10 +82,12 @@ def word_evidence(labelled: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def fit_toxic_words(labelled: DataFrame, most_words: int = 50_000, prior_words: float = 1000.0) -> ToxicWords:
+def fit_toxic_words(labelled: DataFrame, most_words: int = 50_000, prior_words: float = 1000.0, least_prior: float = 0.5) -> ToxicWords:
     """Fit the word scores to ``labelled`` rows of ``text`` and ``toxic`` (0 or 1; rows with a null are left out).
 
-    ``prior_words`` is the weight of the prior in words. The model keeps the
+    ``prior_words`` is the weight of the prior in words. Each word gets at least
+    ``least_prior`` texts of it on each side, so that the error of a word that stands
+    in no clean text does not grow with the corpus. The model keeps the
     ``most_words`` highest scores, which bounds what is sent to the executors.
     Without toxic or without clean texts, no word scores above zero.
     """
@@ -94,7 +96,7 @@ def fit_toxic_words(labelled: DataFrame, most_words: int = 50_000, prior_words:
     toxic_texts, clean_texts = totals.get(0, (0, 0))
     toxic_words, clean_words = (max(1, n) for n in totals.get(1, (0, 0)))
     prior = math.log((toxic_texts + 0.5) / (clean_texts + 0.5))
-    alpha = prior_words * (F.col("toxic") + F.col("clean")) / F.lit(float(toxic_words + clean_words))
+    alpha = F.greatest(prior_words * (F.col("toxic") + F.col("clean")) / F.lit(float(toxic_words + clean_words)), F.lit(least_prior))
     in_toxic, in_clean = F.col("toxic") + alpha, F.col("clean") + alpha
     odds = F.log(in_toxic / (toxic_words + prior_words - in_toxic)) - F.log(in_clean / (clean_words + prior_words - in_clean))
     scored = (

@@ -313,3 +313,10 @@ def test_toxic_texts_are_found(spark):
     assert got[1].score > 0.7 and got[2].score < 0.3 and got[3].score == got[4].score
     (passage,) = got[1].passages
     assert passage.first_word <= 40 and passage.last_word >= 42
+
+
+def test_rare_insults_that_no_clean_text_has_are_scored(spark):
+    """The insult is an invented word."""
+    labelled = [(made_text(i, 200) + (" grobnak" if i < 5 else ""), int(i < 200)) for i in range(2000)]
+    model = toxicity.fit_toxic_words(spark.createDataFrame(labelled, "text string, toxic int"))
+    assert toxicity.words_and_stems([b"grobnak"])[0][0, 0] in model.words
