@@ -52,7 +52,7 @@ def features(block: Block) -> list[str]:
     ]
 
 
-def fit_block_model(pages: DataFrame, sample_pages: int = 5000) -> BlockModel:
+def fit_block_model(pages: DataFrame, sample_pages: int = 2000) -> BlockModel:
     """The classifier, learnt from about ``sample_pages`` of ``pages``, drawn by a hash of their ``html``."""
     total = pages.count()
     share = min(1.0, sample_pages / max(1, total))

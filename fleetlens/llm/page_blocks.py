@@ -32,6 +32,8 @@ DEEPEST = 512
 BESIDE_TAGS = frozenset("aside dialog footer menu nav search".split())
 BESIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar".split())
 AROUND_TAGS = frozenset(["article", "main"])
+#: All elements that say something without attributes.
+MARKING_TAGS = BESIDE_TAGS | AROUND_TAGS | {"form", "header"}
 #: Words in the class or id of elements beside the main text, and of those around it.
 BESIDE_WORDS = frozenset("""
     ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies
@@ -124,7 +126,7 @@ def _names(value: str) -> Iterator[set[str]]:
 def _opened(tag: str, attributes: str, number: int, outer: _Element | None) -> _Element:
     place, final, unread = (outer.place, outer.final, outer.unread) if outer else (UNKNOWN, False, False)
     unread = unread or tag in UNREAD_TAGS or tag in RAW_TAGS
-    if final or unread or tag in ("html", "body"):
+    if final or unread or tag in ("html", "body") or not attributes and tag not in MARKING_TAGS:
         return _Element(tag, number, place, final, unread)
     given = {m[1].lower(): (m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(attributes)} if attributes else {}
     names = [words for key in ("class", "id", "itemprop") for words in _names(html.unescape(given.get(key, "")))]
@@ -169,6 +171,8 @@ def blocks_of(page: str | None) -> list[Block]:
 
     def finish() -> None:
         nonlocal linked
+        if not pieces:
+            return
         text = " ".join("".join(pieces).split())
         if text:
             own = next((i for i in range(len(open_) - 1, -1, -1) if open_[i].tag in BLOCK_TAGS), -1)
@@ -186,7 +190,7 @@ def blocks_of(page: str | None) -> list[Block]:
     for kind, value, attributes in tokens(page or ""):
         if kind == "text":
             if not (open_ and open_[-1].unread):
-                text = html.unescape(value)
+                text = html.unescape(value) if "&" in value else value
                 pieces.append(text)
                 linked += len(text) if links else 0
             continue

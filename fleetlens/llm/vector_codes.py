@@ -194,10 +194,10 @@ def vector_codes(
         had = listed
         if number + 1 < rounds:
             listed = _places_needed(codes, listed, covered)
-    hexes = F.transform(
-        F.sequence(F.lit(0), F.lit(parts - 1)), lambda p: F.lower(F.hex(F.substring(F.col("closest"), p * had + 1, F.lit(1))))
-    )
-    return codes.select("vec_id", "label", F.array_join(hexes, "").alias("code"), "error"), books
+    digits = F.lower(F.hex("closest"))
+    # The first entry of each part's list.
+    code = F.concat(*[F.substring(digits, 2 * had * part + 1, 2) for part in range(parts)])
+    return codes.select("vec_id", "label", code.alias("code"), "error"), books
 
 
 def _places_needed(codes: DataFrame, listed: int, covered: float) -> int:
