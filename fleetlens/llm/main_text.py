@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.minimum_cut import labelled
 from fleetlens.llm.page_blocks import BESIDE, INSIDE, UNKNOWN, Block, blocks_of
+from fleetlens.llm.tables import drawn
 from fleetlens.sources.tables import read_table
 
 #: The log-odds of content for each feature of a block.
@@ -53,10 +54,7 @@ def features(block: Block) -> list[str]:
 
 
 def fit_block_model(pages: DataFrame, sample_pages: int = 2000) -> BlockModel:
-    """The classifier, learnt from about ``sample_pages`` of ``pages``, drawn by a hash of their ``html``."""
-    total = pages.count()
-    share = min(1.0, sample_pages / max(1, total))
-
+    """The classifier, learnt from about ``sample_pages`` of ``pages``, drawn by a hash of their ``url``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[tuple[str, bool]] = Counter()
         for batch in batches:
@@ -66,8 +64,8 @@ def fit_block_model(pages: DataFrame, sample_pages: int = 2000) -> BlockModel:
         columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.int64(), pa.int64()))]
         yield pa.RecordBatch.from_arrays(columns, ["feature", "inside", "beside"])
 
-    drawn = pages.where(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))).select("html")
-    counts = drawn.mapInArrow(count, "feature string, inside long, beside long").groupBy("feature").agg(F.sum("inside"), F.sum("beside"))
+    sample = drawn(pages.select("url", "html"), sample_pages, "url").select("html")
+    counts = sample.mapInArrow(count, "feature string, inside long, beside long").groupBy("feature").agg(F.sum("inside"), F.sum("beside"))
     found = {r[0]: (r[1], r[2]) for r in counts.collect()}
     model = {}
     for group in ("words", "links", "sentence", "tag"):

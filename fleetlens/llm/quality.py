@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.tables import fold, stored
+from fleetlens.llm.tables import fold, labelled_texts, stored
 from fleetlens.sources.tables import read_table
 
 
@@ -149,10 +149,10 @@ def good_documents(documents: DataFrame, model: QualityModel, threshold: float =
     return documents.mapInArrow(keep, documents.schema)
 
 
-def fitted_on_landed(documents: DataFrame, spark: SparkSession, base_dir: str) -> QualityModel:
-    """The model learnt from the landed labels outside the held-out fifth, with the texts of ``documents``."""
+def fitted_on_landed(documents: DataFrame, spark: SparkSession, base_dir: str, most_labels: int = 30_000) -> QualityModel:
+    """The model learnt from about ``most_labels`` landed labels outside the held-out fifth, with the texts of ``documents``."""
     labels = read_table(spark, base_dir, "labels").where(fold("doc_id", 5) != 0).select("doc_id", "quality")
-    return fit_quality(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return fit_quality(labelled_texts(documents, labels, most_labels))
 
 
 def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:

@@ -50,7 +50,7 @@ def word_hashes(texts: list[bytes], breaks: np.ndarray = SPACE, most: int | None
     """The 64-bit hash of every word of all texts in a row, and where each text's words begin.
 
     A-Z are lower-cased. Words are parted by the bytes that ``breaks`` marks, ASCII
-    white space by default; of longer words, only the first ``most`` bytes count. The
+    white space by default; of longer words, only the first ``most`` characters count. The
     second array has one more entry than there are texts.
     """
     data = _LOWER[np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)]
@@ -63,7 +63,10 @@ def word_hashes(texts: list[bytes], breaks: np.ndarray = SPACE, most: int | None
         return np.zeros(0, dtype=np.uint64), bounds
     lengths = ends - starts
     if most:
-        lengths = np.minimum(lengths, most)
+        # Every byte but those of the form 10xxxxxx begins a character.
+        begins = np.flatnonzero((data & 0xC0) != 0x80)
+        beyond = np.minimum(np.searchsorted(begins, starts) + most, len(begins) - 1)
+        lengths = np.minimum(lengths, begins[beyond] - starts)
         firsts = np.cumsum(lengths) - lengths
         inside = np.arange(lengths.sum()) + np.repeat(starts - firsts, lengths)
     else:

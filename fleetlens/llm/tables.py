@@ -27,6 +27,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drawn(df: DataFrame, most: int, *columns: str) -> DataFrame:
+    """About ``most`` rows of ``df``, or all if there are fewer, drawn by a hash of ``columns``."""
+    steps = 1 << 40
+    share = min(1.0, most / max(1, df.count()))
+    return df.where(F.pmod(F.xxhash64(*[F.col(c) for c in columns], F.lit(11)), F.lit(steps)) < F.lit(int(share * steps)))
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """The rows of ``labels`` with the ``text`` of their document, for about ``most`` of them.
+
+    The ids are drawn first, so only the texts that are needed are ever moved, however
+    many documents and labels there are.
+    """
+    ids = stored(drawn(labels.where("doc_id IS NOT NULL"), most, "doc_id"), "labelled-ids")
+    return stored(documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id"), "labelled-texts")
+
+
 def row_key(*columns: str) -> Column:
     """A 64-bit key of a row's own content; rows that repeat exactly share it."""
     return F.xxhash64(*[F.col(c) for c in columns])

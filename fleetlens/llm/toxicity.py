@@ -2,11 +2,14 @@
 
 Every word gets a score: the log-odds that it comes from a toxic text, with a
 Dirichlet prior from the words of all labelled texts, less its standard error.
-Inflected forms share evidence: a word also has a stem, its first four bytes, and
-takes the higher of both scores, once in a text. Only words with clear evidence score above zero; every other word scores slightly
-below zero. One pass over a text then finds all its maximal passages. Their
-significance follows from the extreme-value law of such passages in clean text: a
-score S among n words is expected ``n * exp(-lambda * S)`` times by chance.
+Inflected forms share evidence: a word also has a stem, its first letters, and takes
+the higher of both scores. Only words with clear evidence score above zero; every other
+word scores slightly below zero. One pass over a text then finds all its maximal
+passages. Their significance follows from the extreme-value law of such passages in
+clean text: a score S among n words is expected ``n * exp(-lambda * S)`` times by chance.
+A word counts where it first occurs. Where words of a text come back in a later passage,
+that passage is found as well, but needs more evidence, for the vocabulary of a text
+repeats by nature.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import NOT_ALPHANUMERIC, chunks, word_hashes
-from fleetlens.llm.tables import fold
+from fleetlens.llm.tables import fold, labelled_texts
 from fleetlens.sources.tables import read_table
 
 
-#: Bytes of a word that make its stem.
-STEM = 4
+#: Characters of a word that make its stem.
+STEM = 5
+#: How much less likely by chance (in log-odds) a passage of repeated words must be.
+REPEATED = 3.0
 
 
 def words_and_stems(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -128,30 +133,55 @@ def maximal_passages(places: list[int], scores: list[float], other: float) -> li
     """All maximal-scoring passages of a text, as first place, last place and score.
 
     ``places`` and ``scores`` are those of the words above zero; each word between
-    scores ``other``. Linear in their number: each passage is merged with earlier
-    ones at most once.
+    scores ``other``. A new word joins the nearest earlier passage that begins at a lower
+    running total, if that passage ends below the new one; whatever lies between joins too.
     """
     found: list[tuple[int, int, float, float]] = []
+    #: For each passage, the nearest one before it that begins at a lower total.
+    lower: list[int] = []
     total, last = 0.0, -1
     for place, score in zip(places, scores, strict=True):
-        before = total + other * (place - last - 1)
-        total, last = before + score, place
-        start, left, right = place, before, total
-        while found and found[-1][3] < right:
-            if found[-1][2] < left:
-                start, _, left, _ = found.pop()
-            else:
-                deeper = next((i for i in range(len(found) - 2, -1, -1) if found[i][2] < left), None)
-                if deeper is None:
-                    break
-                start, left = found[deeper][0], found[deeper][2]
-                del found[deeper:]
-        found.append((start, place, left, right))
+        left = total + other * (place - last - 1)
+        total, last, start = left + score, place, place
+        while True:
+            near = len(found) - 1
+            while near >= 0 and found[near][2] >= left:
+                near = lower[near]
+            if near < 0 or found[near][3] >= total:
+                break
+            start, left = found[near][0], found[near][2]
+            del found[near:], lower[near:]
+        found.append((start, place, left, total))
+        lower.append(near)
     return [(a, b, right - left) for a, b, left, right in found]
 
 
+def significant_parts(places: np.ndarray, words: np.ndarray, scores: np.ndarray, other: float, least: float) -> list[tuple[int, int, float]]:
+    """The parts of one passage that score more than ``least`` when each word counts once, as first place, last place and score.
+
+    ``places`` are those of the words above zero. A passage that repeats its words too
+    much to be significant as a whole is parted at a wide gap, and both parts are judged
+    alone, so a dense part is found whatever stands before or after it.
+    """
+    found, waiting = [], [(0, len(places))]
+    while waiting:
+        a, b = waiting.pop()
+        if scores[a:b].sum() <= least:
+            continue
+        once = np.unique(words[a:b], return_index=True)[1] + a
+        score = scores[once].sum() + other * (places[b - 1] - places[a] + 1 - len(once))
+        if score > least:
+            found.append((int(places[a]), int(places[b - 1]), float(score)))
+        elif b - a > 1:
+            # A gap near the middle keeps the number of steps small.
+            low, high = a + (b - a) // 4, max(a + (b - a) // 4 + 1, b - 1 - (b - a) // 4)
+            cut = low + 1 + int(np.argmax(np.diff(places[low : high + 1])))
+            waiting += [(cut, b), (a, cut)]
+    return found
+
+
 def toxic_passages(text_words: np.ndarray, model: ToxicWords) -> list[tuple[int, int, float]]:
-    """The significant passages of a text: first word, last word and log-odds beyond chance.
+    """The significant passages of a text in order: first word, last word and log-odds beyond chance.
 
     ``text_words`` holds the word hashes in its first row and the stems in its second.
     """
@@ -161,10 +191,21 @@ def toxic_passages(text_words: np.ndarray, model: ToxicWords) -> list[tuple[int,
     at = np.minimum(np.searchsorted(model.words, text_words), len(model.words) - 1)
     scores = np.where(model.words[at] == text_words, model.scores[at], 0.0).max(axis=0)
     places = np.flatnonzero(scores)
-    places = np.sort(places[np.unique(text_words[0, places], return_index=True)[1]])
-    passages = maximal_passages(places.tolist(), scores[places].tolist(), model.other)
-    chance = math.log(n)
-    return [(a, b, model.scale * s - chance) for a, b, s in passages if model.scale * s > chance]
+    scores, words, chance = scores[places], text_words[0, places], math.log(n)
+    new = np.sort(np.unique(words, return_index=True)[1])
+    firsts = maximal_passages(places[new].tolist(), scores[new].tolist(), model.other)
+    found = [(a, b, model.scale * score - chance) for a, b, score in firsts if model.scale * score > chance]
+    if len(new) < len(places):
+        least = (chance + REPEATED) / model.scale
+        taken = np.zeros(n + 1, dtype=bool)
+        for a, b, _ in found:
+            taken[a : b + 1] = True
+        for first, last, score in maximal_passages(places.tolist(), scores.tolist(), model.other):
+            if score > least:
+                a, b = np.searchsorted(places, (first, last + 1))
+                parts = significant_parts(places[a:b], words[a:b], scores[a:b], model.other, least)
+                found += [(x, y, model.scale * (s - least)) for x, y, s in parts if not taken[x : y + 1].any()]
+    return sorted(found)
 
 
 def toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
@@ -197,11 +238,11 @@ def toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, schema)
 
 
-def toxic_documents(spark: SparkSession, base_dir: str, threshold: float = 0.7) -> DataFrame:
-    """Toxicity of every landed document, learnt from the labelled ones outside the held-out third."""
+def toxic_documents(spark: SparkSession, base_dir: str, threshold: float = 0.7, most_labels: int = 50_000) -> DataFrame:
+    """Toxicity of every landed document, learnt from about ``most_labels`` labelled ones outside the held-out third."""
     documents = read_table(spark, base_dir, "documents")
     labels = read_table(spark, base_dir, "labels").where(fold("doc_id", 3) != 1).select("doc_id", "toxic")
-    model = fit_toxic_words(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxic_words(labelled_texts(documents, labels, most_labels))
     return toxicity(documents, model).select(
         "doc_id", F.coalesce(fold("doc_id", 3) == 1, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"), F.size("passages").alias("n_passages"),

@@ -302,6 +302,47 @@ def test_maximal_passages_hold_the_best_one():
             assert math.isclose(max(s for _, _, s in found), best_passage(scores))
 
 
+def all_passages(scores: list[float]) -> set[tuple[int, int]]:
+    """The best passage, and all those of what is left on both sides of it."""
+    sums = {(a, b): sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)}
+    if not sums or max(sums.values()) <= 0:
+        return set()
+    a, b = min(sums, key=lambda ab: (-round(sums[ab], 9), ab[1] - ab[0], ab))
+    return {(a, b - 1)} | all_passages(scores[:a]) | {(b + x, b + y) for x, y in all_passages(scores[b:])}
+
+
+def test_maximal_passages_are_all_found():
+    draw = random.Random(9)
+    for _ in range(300):
+        scores = [draw.uniform(0.1, 3.0) if draw.random() < 0.4 else -0.7 for _ in range(draw.randrange(1, 25))]
+        places = [i for i, s in enumerate(scores) if s > 0]
+        found = toxicity.maximal_passages(places, [scores[i] for i in places], -0.7)
+        assert {(a, b) for a, b, _ in found} == all_passages(scores)
+
+
+def test_dense_passages_are_found_wherever_their_words_stand_before():
+    """The insults are invented words, and the model is made by hand."""
+    insults = ["grobnak", "snivvel", "plorkhead"]
+    known = np.sort(toxicity.words_and_stems([" ".join(insults).encode()])[0][0])
+    model = toxicity.ToxicWords(known, np.full(3, 4.0), -0.1, 1.5, -2.0)
+    clean = lambda seed: made_text(seed, 150)
+    dense = " ".join(insults)
+    scattered = " ".join(f"{clean(i)} {word}" for i, word in enumerate(insults))
+
+    def found(text: str) -> list[tuple[int, int]]:
+        return [p[:2] for p in toxicity.toxic_passages(toxicity.words_and_stems([text.encode()])[0], model)]
+
+    assert found(f"{clean(4)} {dense}") == [(150, 152)]
+    assert found(f"{dense} {clean(4)} {dense} {clean(5)}") == [(0, 2), (153, 155)]
+    assert (603, 605) in found(f"{scattered} {clean(5)} {dense} {clean(6)}")
+    assert found(f"{scattered} {clean(5)}") == []
+
+
+def test_stems_are_cut_by_characters():
+    stems = [toxicity.words_and_stems([w.encode()])[0][1, 0] for w in ("дуракам", "дураков", "дурно", "дура")]
+    assert stems[0] == stems[1] and len(set(stems)) == 3
+
+
 def test_toxic_texts_are_found(spark):
     """The insults are invented words."""
     insults = ["grobnak", "snivvel", "plorkhead"]
