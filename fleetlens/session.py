@@ -13,8 +13,12 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
-#: What all jobs count on: UTC times, and of a key that a JSON object repeats, the last value.
-JOB_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+#: What all jobs count on: UTC times, and of a key that a JSON object repeats, the last value. Python
+#: workers get few megabytes at a time, for a row of long texts may need many times its size there.
+JOB_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def use_job_settings(spark: SparkSession) -> SparkSession:
