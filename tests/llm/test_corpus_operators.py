@@ -251,6 +251,15 @@ def test_lines_of_a_few_unrelated_texts_are_dropped(spark):
     assert got == {i: text.removesuffix("\n" + shared) for i, text in rows}
 
 
+def test_short_lines_need_more_texts(spark):
+    """Clashing columns pass through; those that the result adds are replaced."""
+    rows = [(i, f"{made_text(i, 60)}\nShare this page now\nRead more" if i % 4 else f"{made_text(i, 60)}\nRead more\nshare this page soon", 5, 6) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, text_key int, n_lines int")
+    got = {r.doc_id: r for r in line_templates.without_recurring_lines(frame).collect()}
+    assert all(r.text_key == 5 and r.n_lines == 3 for r in got.values())
+    assert all(got[i].text == text.replace("\nShare this page now", "") for i, text, _, _ in rows)
+
+
 def test_texts_of_recurring_lines_alone_become_empty(spark):
     lines = [made_text(i, 12) for i in range(6)]
     rows = [(i, "\n".join(lines[(i + k) % 6] for k in (0, 1, 3))) for i in range(6)]
