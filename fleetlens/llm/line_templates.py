@@ -52,6 +52,27 @@ def line_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return hashes, numbered, filled, bounds[:-1][filled]
 
 
+def _keyed(lines: list[bytes], text_keys: np.ndarray, places: np.ndarray, most_variable: float) -> pa.RecordBatch:
+    """The rows of ``keyed_lines`` for some lines, which may belong to many texts."""
+    hashes, numbered, filled, starts = line_words(lines)
+    ends = np.append(starts, len(hashes))
+    sizes = np.diff(ends)
+    place = np.arange(len(hashes)) - np.repeat(starts, sizes)
+    steps = place.astype(np.uint64) * _STEP
+    masked = np.where(numbered, np.uint64(FIELD), hashes)
+    spread = mix(masked + steps)
+    same, exact = _sums(spread, starts), _sums(mix(hashes + steps), starts)
+    leaf = mix(_sums(np.where(place < DEPTH, spread, np.uint64(0)), starts) + sizes.astype(np.uint64))
+    open_ = _sums(numbered.astype(np.int64), starts)
+    template = mix(np.where(open_ <= most_variable * sizes, same, exact) + sizes.astype(np.uint64))
+    words = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((masked >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(text_keys[filled]), pa.array(places[filled].astype(np.int32)), pa.array(sizes.astype(np.int32)),
+         pa.array(leaf.view(np.int64)), pa.array(template.view(np.int64)), words],
+        ["text_key", "line", "size", "leaf", "template", "words"],
+    )
+
+
 def keyed_lines(documents: DataFrame, most_variable: float) -> DataFrame:
     """``(text_key, line, size, leaf, template, words)`` of every line with a word.
 
@@ -61,28 +82,15 @@ def keyed_lines(documents: DataFrame, most_variable: float) -> DataFrame:
     """
     def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text_key, text in zip(batch.column("text_key").to_pylist(), batch.column("text"), strict=True):
-                start = 0
-                for lines in chunks(text.as_py().split("\n")):
-                    hashes, numbered, filled, starts = line_words(lines)
-                    sizes = np.diff(np.append(starts, len(hashes)))
-                    place = np.arange(len(hashes)) - np.repeat(starts, sizes)
-                    steps = place.astype(np.uint64) * _STEP
-                    masked = np.where(numbered, np.uint64(FIELD), hashes)
-                    spread = mix(masked + steps)
-                    same, exact = _sums(spread, starts), _sums(mix(hashes + steps), starts)
-                    leaf = mix(_sums(np.where(place < DEPTH, spread, np.uint64(0)), starts) + sizes.astype(np.uint64))
-                    open_ = _sums(numbered.astype(np.int64), starts)
-                    template = mix(np.where(open_ <= most_variable * sizes, same, exact) + sizes.astype(np.uint64))
-                    words = pa.ListArray.from_arrays(
-                        pa.array(np.append(starts, len(hashes)), pa.int32()), pa.array((masked >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                    )
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(filled), text_key)), pa.array((filled + start).astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                         pa.array(leaf.view(np.int64)), pa.array(template.view(np.int64)), words],
-                        ["text_key", "line", "size", "leaf", "template", "words"],
-                    )
-                    start += len(lines)
+            lines = [text.split("\n") for text in batch.column("text").to_pylist()]
+            counts = np.array([len(own) for own in lines], dtype=np.int64)
+            keys = np.repeat(batch.column("text_key").to_numpy(), counts)
+            place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            start = 0
+            for group in chunks(line for own in lines for line in own):
+                end = start + len(group)
+                yield _keyed(group, keys[start:end], place[start:end], most_variable)
+                start = end
 
     texts = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("text_key"), "text")
     return texts.mapInArrow(key, "text_key long, line int, size int, leaf long, template long, words array<int>")
@@ -129,8 +137,8 @@ def recurring_lines(
     varied = found.select("text_key", "line", "variant").join(general, "variant")
     matched = stored(alike.union(varied.select("text_key", "line", "template", F.lit(least_variants).alias("least"))).distinct(), "line-templates")
     carriers = stored(matched.select("text_key").distinct(), "carriers")
-    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text").join(carriers.withColumnRenamed("text_key", "doc_id"), "doc_id", "left_semi")
-    groups = linked_rows(texts).where("component IS NOT NULL")
+    texts = documents.select(F.xxhash64("text").alias("doc_id"), "text")
+    groups = linked_rows(texts, among=carriers.withColumnRenamed("text_key", "doc_id")).where("component IS NOT NULL")
     groups = stored(groups.select(F.col("doc_id").alias("text_key"), "component").distinct(), "text-groups")
     counted = matched.select("template", "least", "text_key").distinct().join(groups.hint("merge"), "text_key")
     recurring = counted.select("template", "least", "component").distinct().groupBy("template", "least").count()
@@ -153,8 +161,8 @@ def without_recurring_lines(documents: DataFrame, **limits: float) -> DataFrame:
     dropped = recurring_lines(documents.select("text"), **limits).groupBy("text_key").agg(F.collect_set("line").alias("dropped"))
     # The list of lines grows with the corpus, so it is never sent to all executors.
     dropped = dropped.hint("merge")
-    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
-    rows = rows.join(dropped, "text_key", "left")
+    rows = documents.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_key"))
+    rows = rows.join(dropped, "text_key", "left").withColumn("lines", F.split("row.text", "\n"))
     places = F.sequence(F.lit(0), F.size("lines") - 1)
     left = F.transform(F.array_except(places, F.col("dropped")), lambda i: F.get("lines", i))
     changed = F.col("dropped").isNotNull()

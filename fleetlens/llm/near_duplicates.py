@@ -290,15 +290,19 @@ def family_edges(
 
 def linked_rows(
     documents: DataFrame, similarity: float = 0.75, width: int = 5, recall: float = 0.9999,
-    node_limit: int = 128, levels: int = 4,
+    node_limit: int = 128, levels: int = 4, among: DataFrame | None = None,
 ) -> DataFrame:
     """``(doc_id, row_key, n_shingles, component, component_id)`` of every row, as ``near_duplicates`` links them.
 
     ``row_key`` is that of ``doc_id`` and ``text``. ``component`` names the group by
     one of its shingle sets, whatever ids its rows have; it is null for a text
-    without words. ``component_id`` is the group's smallest ``doc_id``.
+    without words. ``component_id`` is the group's smallest ``doc_id``. With ``among``, a table of
+    ``doc_id``, all other rows are left out after each text is read once.
     """
-    rows = stored(sketches(documents, width), "sketches")
+    rows = sketches(documents, width)
+    if among is not None:
+        rows = rows.join(among.hint("merge"), "doc_id", "left_semi")
+    rows = stored(rows, "sketches")
     sets = rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature"),
