@@ -29,7 +29,7 @@ def instance_labels(apps: DataFrame) -> DataFrame:
     straight to the host label), else a non-empty app tag, else the host
     label. env and version: the override, else the tag, else 'none' or the
     model version. label_string lists the tags sorted by key, then the
-    service, env and version labels whose keys the tags do not already have.
+    env, service and version labels whose keys the tags do not already have.
     """
     tags = F.col("tags")
     ov = F.col("overrides")
@@ -67,7 +67,7 @@ def instance_labels(apps: DataFrame) -> DataFrame:
     sorted_tags = F.transform(
         F.array_sort(F.map_entries(tags)), lambda e: F.concat(e.getField("key"), F.lit(":"), e.getField("value"))
     )
-    label_string = F.concat_ws(",", sorted_tags, extra("service"), extra("env"), extra("version"))
+    label_string = F.concat_ws(",", sorted_tags, extra("env"), extra("service"), extra("version"))
     return labelled.withColumn("label_string", label_string)
 
 

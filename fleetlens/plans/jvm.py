@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import jvm as V
+from fleetlens.operators.exceptions import ERROR_LEVELS
+from fleetlens.operators.incidents import incidents, with_log_counts
 from fleetlens.operators import memory as MEM
 from fleetlens.sources import smaps as SM
 from fleetlens.sources import admin as A
+from fleetlens.sources.logs import extract_snapshots, parse_log_lines
 from fleetlens.sources.tables import read_table
 
 
@@ -131,6 +134,20 @@ def instance_status(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def instance_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents of every instance, from first failed status check to recovery, with the failures logged meanwhile."""
+    lines = read_table(spark, base_dir, "log_lines")
+    errors = parse_log_lines(lines, dedupe=False).where(F.col("level").isin(*ERROR_LEVELS))
+    errors = errors.select("offset", "app_id", "instance_index", "ts").dropDuplicates(["offset"])
+    snapshots = extract_snapshots(lines).where("error IS NULL")
+    events = errors.select("app_id", "instance_index", "ts", F.lit(1).alias("error_lines"), F.lit(0.0).alias("jvm_errors"), F.lit(0.0).alias("jvm_ooms")).union(
+        snapshots.select(
+            "app_id", "instance_index", "ts", F.lit(0), F.coalesce("jvm_errors", F.lit(0.0)), F.coalesce("jvm_ooms", F.lit(0.0))
+        )
+    )
+    return with_log_counts(incidents(V.instance_status(instance_probes(spark, base_dir))), events)
+
+
 def _counter_samples(spark: SparkSession, base_dir: str) -> DataFrame:
     return V.counter_samples(_stats(spark, base_dir))
 

@@ -6,11 +6,16 @@ caller decides whether to collect, write or stream it.
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.versions import support_status
+from fleetlens.operators import daily_summary
 from fleetlens.operators import metrics as M
+from fleetlens.session import scratch_path
 from fleetlens.sources import metrics as S
 from fleetlens.plans.statsd import statsd_rollup
 from fleetlens.sources.sinks import write_quarantine, write_samples
@@ -123,6 +128,26 @@ def resample_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.resample_metrics(_samples(spark, base_dir, keep_arrival=True))
 
 
+def merge_metric_day(spark: SparkSession, base_dir: str, table: str, day: datetime.date) -> None:
+    """Merge the metric batches that arrived on ``day`` (UTC) into the daily summary stored at ``table``."""
+    start = datetime.datetime.combine(day, datetime.time(), datetime.timezone.utc)
+    received = F.col("received_at")
+    arrived = read_table(spark, base_dir, "metric_batches").where((received >= start) & (received < start + datetime.timedelta(days=1)))
+    daily_summary.merge_arrivals(S.read_metric_samples(arrived, keep_arrival=True), table, day.isoformat())
+
+
+def metric_daily_refresh(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """The daily metric summary after one merge for each day of arrival, oldest first.
+
+    ``table`` is where the summary is kept; without it, a new one is made.
+    """
+    table = table or scratch_path(spark, f"metric-days-{uuid.uuid4().hex}")
+    days = read_table(spark, base_dir, "metric_batches").select(F.to_date("received_at").alias("day")).distinct().orderBy("day")
+    for row in days.collect():
+        merge_metric_day(spark, base_dir, table, row["day"])
+    return daily_summary.read_summary(spark, table)
+
+
 def integration_adoption(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct apps and instances reporting each integration per UTC day."""
     pts = S.accepted_points(_points(spark, base_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import requests as R
+from fleetlens.operators import statements
 from fleetlens.sources.profiles import PROFILE_COLUMNS, profile_entries
 from fleetlens.sources.tables import read_table
 
@@ -41,13 +42,18 @@ def slowest_requests_fleet(spark: SparkSession, base_dir: str, k: int = 50, min_
     return R.slowest_requests_fleet(_entries(spark, base_dir), k, min_ms)
 
 
+def statement_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The database statements that cost each app most time, over all its profiled requests."""
+    return statements.statement_load(profile_entries(read_table(spark, base_dir, "profile_dumps")))
+
+
 def write_profile_report(report: DataFrame, dst: str) -> None:
-    """Tab-separated export without header, slowest first within each app.
+    """Tab-separated export without header, slowest first.
 
     The sort is a range-partitioned global sort, so every output file holds a
     contiguous run of the order and the files read in name order are sorted.
     """
-    ordered = report.orderBy(F.col("app_id"), F.col("rank"))
+    ordered = report.orderBy(F.desc("duration"), "request_id", "app_id")
     ordered.write.mode("overwrite").option("sep", "\t").option("header", "false").csv(dst)
 
 

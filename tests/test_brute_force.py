@@ -517,7 +517,7 @@ def test_log_enrichment(spark, folder):
         tags = {}
         if text is None:
             return tags
-        for item in text.replace("[", "").replace("]", "").replace('"', "").replace("'", "").split(","):
+        for item in text[1:-1].replace('"', "").split(","):
             if not item:
                 continue
             key, _, rest = item.partition(":")
