@@ -136,16 +136,18 @@ def line_protocol(points: DataFrame) -> Column:
     )
 
 
-# A line: series (name and tags) up to the first unescaped space, then the
-# fields (quoted strings may hold spaces), then the time in nanoseconds.
-LINE = r'(?s)^((?:[^\\ ]++|\\.)*+) ((?:[^\\ "]++|\\.|"(?:[^"\\]++|\\.)*+")*+) (-?[0-9]+)$'
-SERIES_TOKEN = r"(?s)(?:[^\\,]++|\\.)++"
-KEY_VALUE = r"(?s)^((?:[^\\=]++|\\.)*+)=(.*)$"
-FIELD_TOKEN = r'(?s)(?:[^\\,="]++|\\.)++=(?:"(?:[^"\\]++|\\.)*+"|[^,]*+)'
+# A line: series (name and tags) up to the first unescaped space, then the fields (quoted strings may
+# hold spaces), then the time in nanoseconds, if there is one. Outside strings, a backslash escapes only
+# a comma, a space or an equals sign; before anything else it stands for itself.
+_ESCAPED = r"\\[, =]?+"
+LINE = rf'(?s)^((?:[^\\ ]++|{_ESCAPED})*+) ((?:[^\\ "]++|{_ESCAPED}|"(?:[^"\\]++|\\.)*+")*+)(?: (-?[0-9]+))?\z'
+SERIES_TOKEN = rf"(?s)(?:[^\\,]++|{_ESCAPED})++"
+KEY_VALUE = rf"(?s)^((?:[^\\=]++|{_ESCAPED})*+)=(.*)\z"
+FIELD_TOKEN = rf'(?s)(?:[^\\,="]++|{_ESCAPED})++=(?:"(?:[^"\\]++|\\.)*+"|[^,]*+)'
 
 
-def _unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+def _unescape(text: Column, chars: str = ", =") -> Column:
+    return F.regexp_replace(text, rf"\\([{chars}])", "$1")
 
 
 def read_line_protocol(lines: DataFrame, source_tags: dict[str, Column] | None = None) -> DataFrame:
@@ -161,7 +163,7 @@ def read_line_protocol(lines: DataFrame, source_tags: dict[str, Column] | None =
         F.regexp_extract(line, LINE, 1).alias("_series"),
         F.regexp_extract(line, LINE, 2).alias("_fields"),
         F.regexp_extract(line, LINE, 3).alias("_ns"),
-    ).filter(F.col("_ns") != "")
+    ).filter(F.col("_fields") != "")
     tokens = F.regexp_extract_all(F.col("_series"), F.lit(SERIES_TOKEN), 0)
     tag_entries = F.transform(
         F.slice(tokens, 2, 1 << 20),
@@ -178,9 +180,9 @@ def read_line_protocol(lines: DataFrame, source_tags: dict[str, Column] | None =
         tags = prefer(added, tags)
     with_series = parsed.select(
         "*",
-        _unescape(F.element_at(tokens, 1)).alias("name"),
+        _unescape(F.element_at(tokens, 1), ", ").alias("name"),
         tags.alias("tags"),
-        F.timestamp_micros(F.expr("cast(_ns as bigint) div 1000")).alias("ts"),
+        F.timestamp_micros(F.expr("try_cast(_ns as bigint) div 1000")).alias("ts"),
         F.explode(F.regexp_extract_all(F.col("_fields"), F.lit(FIELD_TOKEN), 0)).alias("_ft"),
     )
     raw = F.regexp_extract(F.col("_ft"), KEY_VALUE, 2)

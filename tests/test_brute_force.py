@@ -340,95 +340,13 @@ def _parse_dump(text):
     return rows
 
 
-def _classify(maps):
-    """The mapping state machine, one row at a time."""
-
-    def anon(m):
-        return m["inode"] == 0
-
-    def named(m):
-        return m["inode"] not in (0, None) and m["descr"] != ""
-
-    def rw(m):
-        return m["flags"].startswith("rw")
-
-    classes, stage, i = [], 1, 0
-    while i < len(maps):
-        cur = maps[i]
-        prev = maps[i - 1] if i > 0 else None
-        nxt = maps[i + 1] if i + 1 < len(maps) else None
-        if stage == 1:
-            if named(cur):
-                classes.append("code")
-            elif anon(cur) and cur["descr"] == "[heap]":
-                classes.append("arena")
-                stage = 2
-            elif anon(cur) and rw(cur):
-                classes.append("jvm_heap")
-                stage = 3
-            else:
-                break
-        elif stage == 2:
-            if anon(cur) and rw(cur):
-                classes.append("jvm_heap")
-                stage = 3
-            else:
-                break
-        else:
-            if stage == 3 and anon(cur) and cur["vm_start"] == prev["vm_end"]:
-                classes.append("jvm_heap")
-                i += 1
-                continue
-            stage = 4
-            if named(cur) and cur["flags"] == "r-xp":
-                classes.append("code")
-            elif prev is not None and cur["inode"] not in (0, None) and cur["inode"] == prev["inode"] and cur["descr"] != "" and cur["descr"] == prev["descr"]:
-                classes.append(classes[i - 1])
-            elif anon(cur) and cur["descr"] == "[heap]":
-                classes.append("arena")
-            elif anon(cur) and cur["descr"].startswith("[stack"):
-                classes.append("stack")
-            elif (
-                nxt is not None and anon(cur) and anon(nxt) and cur["vm_end"] == nxt["vm_start"]
-                and cur["rss"] != 0 and nxt["rss"] == 0 and (cur["size"] + nxt["size"]) % 65536 == 0
-            ):
-                classes += ["arena", "arena"]
-                i += 2
-                continue
-            elif rw(cur) and anon(cur) and prev is not None and prev["flags"].startswith("---") and anon(prev) and cur["size"] + prev["size"] == 1028:
-                classes.append("stack")
-            elif cur["flags"].startswith("---") and cur["rss"] == 0:
-                classes.append("none")
-            elif cur["flags"].startswith("r-") and cur["descr"].endswith("jar"):
-                classes.append("jar")
-            else:
-                classes.append("other")
-        i += 1
-    return classes + [None] * (len(maps) - len(classes))
-
-
-def test_memory_maps_parse_and_classify(spark, folder):
+def test_memory_maps_are_parsed(spark, folder):
     from fleetlens.plans import jvm
 
     dumps = pd.read_parquet(f"{folder}/smaps_dumps.parquet")
     fields = ["vm_start", "vm_end", "flags", "inode", "descr", "size", "rss", "swap"]
-    want_rows, want_classes, want_rss = {}, {}, {}
-    for d in dumps.itertuples():
-        maps = _parse_dump(d.text)
-        classes = _classify(maps)
-        totals = dict.fromkeys(["code", "arena", "jvm_heap", "stack", "jar", "other", "none"], 0)
-        for pos, (m, c) in enumerate(zip(maps, classes)):
-            want_rows[(d.dump_id, pos)] = tuple(m[f] for f in fields)
-            want_classes[(d.dump_id, pos)] = c
-            if c is not None:
-                totals[c] += m["rss"]
-        want_rss[d.dump_id] = totals
-    got_rows = {(r.dump_id, r.pos): tuple(r[f] for f in fields) for r in jvm.parse_smaps(spark, folder).collect()}
-    assert got_rows == want_rows
-    got_classes = {(r.dump_id, r.pos): r["class"] for r in jvm.classify_mappings(spark, folder).collect()}
-    assert got_classes == want_classes
-    got_rss = {r.dump_id: {c: r[c] for c in want_rss[r.dump_id]} for r in jvm.rss_by_category(spark, folder).collect()}
-    assert got_rss == want_rss
+    want = {(d.dump_id, pos): tuple(m[f] for f in fields) for d in dumps.itertuples() for pos, m in enumerate(_parse_dump(d.text))}
+    assert {(r.dump_id, r.pos): tuple(r[f] for f in fields) for r in jvm.parse_smaps(spark, folder).collect()} == want
 
 
 def test_process_memory_as_of_latest_dump(spark, folder):

@@ -75,3 +75,14 @@ def test_double_text_matches_common_rendering(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.t for r in df.select(P.double_text(df.v).alias("t")).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_backslashes_and_missing_times_come_back(spark):
+    tags = {"path": "C:\\dir\\x", "two": "a\\\\b c=d", "e": "x\\=y"}
+    df = spark.createDataFrame([("m\\x\\=y,z", tags, 1), ("n", {"k": "v"}, None)], "name string, tags map<string,string>, n bigint").select(
+        "name", "tags", F.from_json(F.lit('{"f": 1.5, "s": "q\\\\u005c d"}'), "map<string,variant>").alias("fields"), F.timestamp_seconds("n").alias("ts")
+    )
+    back = P.read_line_protocol(df.select(P.line_protocol(df).alias("line"))).collect()
+    assert {(r.name, tuple(sorted(r.tags.items())), r.field, r.ts is None) for r in back} == {
+        (name, tuple(sorted(t.items())), field, gone) for name, t, gone in (("m\\x\\=y,z", tags, False), ("n", {"k": "v"}, True)) for field in "fs"
+    }
