@@ -213,7 +213,7 @@ def test_instance_labels(spark, folder):
         env = ov["env"] if ov.get("env") else tags.get("env", "none")
         version = ov["version"] if ov.get("version") else tags.get("version", a.model_version)
         parts = [f"{k}:{v}" for k, v in sorted(tags.items())]
-        parts += [f"{k}:{v}" for k, v in (("service", service), ("env", env), ("version", version)) if k not in tags and v is not None]
+        parts += [f"{k}:{v}" for k, v in (("env", env), ("service", service), ("version", version)) if k not in tags and v is not None]
         want[a.app_id] = (tuple(sorted(tags.items())), host, service, env, version, ",".join(parts))
     got = {
         r.app_id: (_tag_key(r.tags), r.host_label, r.service, r.env, r.version, r.label_string)
