@@ -193,14 +193,14 @@ DELIVERY_SCHEMA = (
 )
 
 
-def deliver_with_fallback(documents: DataFrame, send: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
+def deliver_with_fallback(documents: DataFrame, send: Callable[[pd.DataFrame], pd.Series], keep_delivered: bool = False) -> DataFrame:
     """Send documents batch by batch; report per document whether it was delivered.
 
     ``send`` receives a pandas DataFrame of documents (poll_id, app_id,
     instance_index, ts, document) and returns the HTTP-like status of each.
     An exception fails the whole batch with its text as the error. A status
     other than 200 is a failure; failed rows keep their document for the
-    fallback sink (``write_fallback``). Delivery is at least once: a retried task
+    fallback sink (``stored_deliveries``); with ``keep_delivered``, all rows do. Delivery is at least once: a retried task
     sends its batch again, and poll_id is the idempotency key.
     """
     cols = ["poll_id", "app_id", "instance_index", "ts", "document"]
@@ -217,13 +217,24 @@ def deliver_with_fallback(documents: DataFrame, send: Callable[[pd.DataFrame], p
                 out["status"] = pd.array([None] * len(batch), dtype="Int32")
                 out["delivered"] = False
                 out["error"] = f"{type(exc).__name__}: {exc}"
-            out["document"] = [None if ok else d for ok, d in zip(out["delivered"], batch["document"])]
+            out["document"] = [None if ok and not keep_delivered else d for ok, d in zip(out["delivered"], batch["document"])]
             yield out
 
     return documents.select(*cols).mapInPandas(run, DELIVERY_SCHEMA)
 
 
-def write_fallback(deliveries: DataFrame, dst: str) -> None:
-    """Append the documents that were not delivered, with their error, as JSON lines."""
-    failed = deliveries.filter(~F.col("delivered"))
-    failed.select("poll_id", "app_id", "instance_index", "ts", "status", "error", "document").write.mode("append").json(dst)
+def stored_deliveries(deliveries: DataFrame, dst: str) -> DataFrame:
+    """Run a delivery once, store its outcome in the new folder ``dst`` and return what was stored.
+
+    ``delivered=false`` below ``dst`` is the fallback: every failed document with its error.
+    ``delivered=true`` holds the receipts, or the documents where ``deliveries`` keeps them. Both come from one run that Spark commits as a
+    whole, so an executor that is lost leaves no half-written outcome. Whatever reads the result
+    reads the stored rows and sends nothing again.
+    """
+    deliveries.write.partitionBy("delivered").parquet(dst)
+    return deliveries.sparkSession.read.schema(deliveries.schema).parquet(dst).select(*deliveries.columns)
+
+
+def failed_documents(deliveries: DataFrame) -> DataFrame:
+    """The stored documents that a collector did not take, in the form in which they can be sent again."""
+    return deliveries.where(~F.col("delivered")).select("poll_id", "app_id", "instance_index", "ts", "document")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.versions import support_status
-from fleetlens.operators import daily_summary
+from fleetlens.operators import daily_summary, destinations
 from fleetlens.operators import metrics as M
 from fleetlens.session import scratch_path
 from fleetlens.sources import metrics as S
+from fleetlens.plans.dimension import instance_labels
 from fleetlens.plans.statsd import statsd_rollup
 from fleetlens.sources.sinks import write_quarantine, write_samples
 from fleetlens.sources.tables import read_table
@@ -117,6 +118,13 @@ def enrich_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return enriched.select("batch_id", "pos", "field", "tags")
 
 
+def destination_metric_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every point of the 'apm' route once per monitoring service, with that service's default tags."""
+    apps = read_table(spark, base_dir, "apps")
+    points = routed_samples(spark, base_dir).where(F.col("route") == "apm").dropDuplicates(["batch_id", "pos"])
+    return destinations.destination_tags(points, destinations.destination_dimension(apps, instance_labels(apps)))
+
+
 def alias_bean_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     catalog = spark.createDataFrame(
         M.default_bean_catalog(), "bean string, attribute string, metric string, kind string"

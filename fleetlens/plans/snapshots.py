@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import os
 import uuid
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -112,32 +112,25 @@ def instance_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def folder_collector(dst: str):
-    """A sender that drops each batch of documents as a JSON-lines file into ``dst``.
+def check_documents(batch: pd.DataFrame) -> pd.Series:
+    """The status of each document for a collector that takes JSON objects: 200, else 400."""
+
+    def status(document: str | None) -> int:
+        try:
+            return 200 if isinstance(json.loads(document), dict) else 400
+        except (TypeError, ValueError):
+            return 400
+
+    return batch["document"].map(status)
 
-    ``dst`` must be a folder every executor can write (shared storage). The
-    file name is derived from the batch's poll ids, so a retried task
-    overwrites its own file. A document that is not a JSON object is
-    refused with status 400; the rest get 200.
-    """
 
-    def send(batch: pd.DataFrame) -> pd.Series:
-        status = []
-        for doc in batch["document"]:
-            try:
-                status.append(200 if isinstance(json.loads(doc), dict) else 400)
-            except (TypeError, ValueError):
-                status.append(400)
-        ok = [s == 200 for s in status]
-        name = uuid.uuid5(uuid.NAMESPACE_OID, ",".join(map(str, batch["poll_id"]))).hex
-        os.makedirs(dst, exist_ok=True)
-        batch[ok].to_json(os.path.join(dst, f"documents-{name}.jsonl"), orient="records", lines=True, date_format="iso")
-        return pd.Series(status, index=batch.index)
-
-    return send
-
-
-def deliver_with_fallback(spark: SparkSession, base_dir: str, dst: str | None = None) -> DataFrame:
-    """Deliver every instance snapshot to a collector; failures keep their document for the fallback sink."""
-    target = dst or scratch_path(spark, f"delivered-{uuid.uuid4().hex}")
-    return SN.deliver_with_fallback(instance_snapshots(spark, base_dir), folder_collector(target))
+def deliver_with_fallback(
+    spark: SparkSession, base_dir: str, dst: str | None = None, send: Callable[[pd.DataFrame], pd.Series] | None = None,
+) -> DataFrame:
+    """Deliver every instance snapshot by ``send``; the outcomes, with the failed documents, are stored in ``dst``.
+
+    Without ``send``, ``dst`` is itself the collector and also keeps the documents that it takes.
+    """
+    target = dst or scratch_path(spark, f"deliveries-{uuid.uuid4().hex}")
+    documents = instance_snapshots(spark, base_dir)
+    return SN.stored_deliveries(SN.deliver_with_fallback(documents, send or check_documents, keep_delivered=send is None), target)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import protocol as P
 from fleetlens.operators import snapshots as SN
-from fleetlens.plans import exports, metrics
+from fleetlens.plans import exports, metrics, snapshots
 
 SOURCE_KEYS = ("app_id", "instance_index")
 
@@ -70,6 +70,36 @@ def test_failed_deliveries_keep_their_document(spark):
     assert all(not r.delivered and "collector down" in r.error and r.document for r in failed)
 
 
+def test_reading_a_stored_delivery_sends_nothing_again(spark, tmp_path):
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    docs = spark.createDataFrame(
+        [(i, "a", 0, None, json.dumps({"n": i})) for i in range(6)],
+        "poll_id bigint, app_id string, instance_index int, ts timestamp, document string",
+    ).repartition(2)
+
+    def send(batch: pd.DataFrame) -> pd.Series:
+        for poll in batch["poll_id"]:
+            with open(calls / str(poll), "a") as sent:
+                sent.write("x")
+        return batch["poll_id"].map(lambda p: 503 if p % 3 == 0 else 200)
+
+    stored = SN.stored_deliveries(SN.deliver_with_fallback(docs, send), str(tmp_path / "outcome"))
+    assert stored.count() == 6
+    assert {r.poll_id: (r.status, r.document) for r in stored.where("NOT delivered").collect()} == {0: (503, '{"n": 0}'), 3: (503, '{"n": 3}')}
+    assert {r.poll_id for r in stored.where("delivered").collect()} == {1, 2, 4, 5}
+    assert {p.name: p.read_text() for p in calls.iterdir()} == {str(i): "x" for i in range(6)}
+
+    again = SN.deliver_with_fallback(SN.failed_documents(stored), lambda batch: batch["poll_id"] * 0 + 200)
+    assert {(r.poll_id, r.delivered) for r in again.collect()} == {(0, True), (3, True)}
+
+
+def test_the_folder_is_the_collector_without_a_sender(spark, odd, tmp_path):
+    stored = snapshots.deliver_with_fallback(spark, odd, str(tmp_path / "outcome"))
+    sent = {r.poll_id: r.document for r in stored.collect()}
+    assert sent and sent == {r.poll_id: r.document for r in snapshots.instance_snapshots(spark, odd).collect()}
+
+
 def test_double_text_matches_common_rendering(spark):
     values = [0.5, 7e-4, -7e-4, 1e-4, 1.5e-5, 1e-3, 1e7, 1.2345e7, 12345678.9, 9.99e15, 1e16, 1.2345e20, -3.5e-10, 123.456, 2.5e-200]
     df = spark.createDataFrame([(v,) for v in values], "v double")
