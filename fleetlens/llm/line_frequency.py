@@ -51,6 +51,20 @@ def _repeated_words(frame: DataFrame) -> DataFrame:
     )
 
 
+def line_key(line: Column, host: str) -> Column:
+    """The hash of a line within its host; white space around the line and case don't matter."""
+    return F.xxhash64(F.col(host), F.lower(F.btrim(line, F.lit(SPACES))))
+
+
+def frequent_lines(once: DataFrame, line_limit: int) -> DataFrame:
+    """``line`` and ``keeper``, the document that keeps it, of lines in more than ``line_limit`` documents.
+
+    ``once`` has one row of ``row_key`` and ``line`` for each document and different line.
+    """
+    counted = once.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("row_key").alias("keeper"))
+    return stored(counted.where(F.col("n") > line_limit).select("line", "keeper"), "frequent-lines")
+
+
 def text_measures(documents: DataFrame) -> DataFrame:
     """One row per document with the counts that the rules need.
 
@@ -74,7 +88,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
         F.transform(
             "full_lines",
             lambda line: F.struct(
-                F.xxhash64("source", F.lower(F.btrim(line, F.lit(SPACES)))).alias("line"), F.length(line).alias("chars")
+                line_key(line, "source").alias("line"), F.length(line).alias("chars")
             ),
         ).alias("lines"),
     )
@@ -99,9 +113,7 @@ def quality_rules(
     texts = measures.select("row_key", "lines").dropDuplicates(["row_key"])
     lines = texts.select("row_key", F.explode("lines").alias("found")).select("row_key", "found.line", "found.chars")
     once = texts.select("row_key", F.explode(F.array_distinct(F.transform("lines", lambda x: x["line"]))).alias("line"))
-    frequent = once.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.min("row_key").alias("keeper")).where(F.col("n") > line_limit)
-    frequent = stored(frequent.select("line", "keeper"), "frequent-lines")
-    removed = lines.join(frequent, "line").where("row_key != keeper").groupBy("row_key").agg(F.sum("chars").alias("n_removed_chars"))
+    removed = lines.join(frequent_lines(once, line_limit), "line").where("row_key != keeper").groupBy("row_key").agg(F.sum("chars").alias("n_removed_chars"))
     judged = measures.drop("lines").join(removed, "row_key", "left").withColumn("n_removed_chars", F.coalesce("n_removed_chars", F.lit(0)))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     depleted = 100 * F.col("n_removed_chars") > most_removed * F.col("n_chars")
@@ -111,6 +123,24 @@ def quality_rules(
     )
 
 
+def without_frequent_lines(documents: DataFrame, line_limit: int = 100) -> DataFrame:
+    """``documents`` without the lines that stand in more than ``line_limit`` documents of their host.
+
+    These are the lines that ``quality_rules`` counts in ``n_removed_chars``; one document
+    keeps each of them. Lines without a word, null texts and all other columns stay as they are.
+    """
+    key = row_key("doc_id", "source", "text").alias("row_key")
+    full = F.filter(F.split("text", "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACES))) > 0)
+    once = documents.select(key, F.explode(F.transform(full, lambda line: line_key(line, "source"))).alias("line")).distinct()
+    removed = once.join(frequent_lines(once, line_limit), "line").where("row_key != keeper").groupBy("row_key")
+    # The list of lines grows with the corpus, so it is never sent to all executors.
+    removed = removed.agg(F.collect_list("line").alias("removed")).hint("merge")
+    rows = documents.select(F.struct("*").alias("_row"), key).join(removed, "row_key", "left")
+    left = F.filter(F.split("_row.text", "\n"), lambda line: ~F.array_contains("removed", line_key(line, "_row.source")))
+    text = F.when(F.col("removed").isNull(), F.col("_row.text")).otherwise(F.array_join(left, "\n"))
+    return rows.select(*[(text if name == "text" else F.col("_row")[name]).alias(name) for name in documents.columns])
+
+
 def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality rules over every landed document."""
     return quality_rules(read_table(spark, base_dir, "documents"))

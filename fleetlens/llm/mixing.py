@@ -175,11 +175,11 @@ def _filled(items: DataFrame) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as the mix takes it, with all their columns."""
+    """The documents of the mix, each as often as the mix takes it, with all their columns, whatever their names."""
     copies = mix_sources(documents).where("copies > 0").select(F.col("row_key").alias("_key"), "copies").distinct()
     copies = copies.select("_key", F.sequence(F.lit(1), F.col("copies")).alias("_copies"))
-    own = documents.join(copies, row_key("doc_id", "source", "text") == F.col("_key"))
-    return own.withColumn("_copy", F.explode("_copies")).select(*documents.columns)
+    own = documents.select(F.struct("*").alias("_row"), row_key("doc_id", "source", "text").alias("_key")).join(copies, "_key")
+    return own.select("_row", F.explode("_copies")).select("_row.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -347,7 +347,7 @@ def near_duplicates(documents: DataFrame, **limits: float) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with all its columns.
+    """One document of each near-duplicate group, with all its columns, whatever their names.
 
     It is the one with the smallest ``doc_id``; ids that are null or repeat never
     decide how many texts stay. Documents without words all stay.
@@ -355,10 +355,10 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
     kept = linked_rows(documents).where("component IS NOT NULL").groupBy("component").agg(first.alias("_kept"))
     has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
-    keyed = documents.where(has_words).withColumn("_key", row_key("doc_id", "text"))
+    keyed = documents.where(has_words).select(F.struct("*").alias("_row"), row_key("doc_id", "text").alias("_key"))
     # The list of rows grows with the corpus, so it is never sent to all executors.
     alone = keyed.join(kept.select("_kept").hint("merge"), F.col("_key") == F.col("_kept"), "left_semi")
-    return alone.dropDuplicates(["_key"]).drop("_key").unionByName(documents.where(~has_words))
+    return alone.dropDuplicates(["_key"]).select("_row.*").unionByName(documents.where(~has_words))
 
 
 def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -231,6 +231,19 @@ def test_frequent_lines_deplete_all_but_one_document(spark):
     assert len(kept) == 2 and 50 in kept
 
 
+def test_frequent_lines_stay_in_one_document_only(spark):
+    texts = {i: f"{made_text(i, 20)}\n\n  Home News\n{made_text(i + 50, 9)}" for i in range(12)}
+    rows = [(i, text, "a", i) for i, text in texts.items()] + [(50, texts[0], None, 1), (51, None, "a", 2), (52, "home news ", "b", 3), (3, texts[3], "a", 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, removed int")
+    got = line_frequency.without_frequent_lines(documents, line_limit=11).collect()
+    assert len(got) == len(rows) and {(r.doc_id, r.removed) for r in got} == {(r[0], r[3]) for r in rows}
+    found = {r.doc_id: r.text for r in got}
+    assert (found[50], found[51], found[52]) == (texts[0], None, "home news ")
+    assert sum(found[i] == texts[i] for i in texts) == 1
+    assert all(found[i] in (texts[i], texts[i].replace("\n  Home News", "")) for i in texts)
+    assert line_frequency.without_frequent_lines(documents, line_limit=12).exceptAll(documents).isEmpty()
+
+
 def test_recurring_templates_are_dropped(spark):
     rows = [(i, f"{made_text(i, 60)}\nPage {i} of our site, seen by user{i} today\n{made_text(i + 100, 60)}") for i in range(30)]
     rows += [(100 + i, f"{made_text(500, 40)}\n{made_text(501, 40)}\n{i}") for i in range(30)] + [(200, None), (201, "")]
