@@ -10,6 +10,7 @@ unbucketed window.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,3 +116,25 @@ def running_sum(
     before = totals.select(*series, "_bkt", F.coalesce(F.sum("_total").over(wb), F.lit(0)).alias("_before"))
     joined = b.join(before, [*series, "_bkt"], "left")
     return joined.withColumn(out_col, F.col("_within") + F.col("_before")).drop("_bkt", "_within", "_before")
+
+
+def activity_runs(events: DataFrame, keys: list[str], apart: datetime.timedelta, ts: str = "ts", joined_at_limit: bool = True) -> DataFrame:
+    """The longest runs of each key's events that follow each other closely: keys, ``first`` and ``last``.
+
+    A run ends where the next event is more than ``apart`` later; without ``joined_at_limit``, also where it
+    is just ``apart`` later. Events within one bucket of that width always belong together, so each task
+    first reduces its events to two times per key and bucket, and only these are put in order. A key with many events
+    is therefore no larger than one with few. Events without a time are left out.
+    """
+    width = apart // datetime.timedelta(microseconds=1)
+    at = F.unix_micros(ts)
+    buckets = events.where(F.col(ts).isNotNull()).groupBy(*keys, F.floor(at / F.lit(width)).alias("_bucket")).agg(
+        F.min(at).alias("_first"), F.max(at).alias("_last")
+    )
+    order = Window.partitionBy(*keys).orderBy("_bucket")
+    pause = F.col("_first") - F.lag("_last").over(order)
+    new = F.coalesce(pause > width if joined_at_limit else pause >= width, F.lit(True))
+    numbered = buckets.withColumn("_new", new.cast("int")).withColumn("_run", F.sum("_new").over(order))
+    return numbered.groupBy(*keys, "_run").agg(
+        F.timestamp_micros(F.min("_first")).alias("first"), F.timestamp_micros(F.max("_last")).alias("last")
+    ).drop("_run")
