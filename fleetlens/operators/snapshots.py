@@ -107,6 +107,24 @@ def attach_latest(
     return filled.filter(F.col("_kind") == 1).drop("_kind", payload)
 
 
+def failures_by_poll(polls: DataFrame, failures: DataFrame) -> DataFrame:
+    """``(poll_id, errors, ooms)``: the JVM failures logged since the instance's poll before.
+
+    ``failures`` holds ``app_id``, ``instance_index``, ``ts``, ``errors`` and ``ooms``. Each failure counts once, for the first
+    poll at or after it; it finds that poll as the latest one on a time line that runs backwards.
+    """
+    series = ["app_id", "instance_index"]
+    backwards = F.timestamp_micros(-F.unix_micros("ts"))
+    moments = polls.groupBy(*series, "ts").agg(F.min("poll_id").alias("poll_id")).withColumn("ts", backwards)
+    logged = failures.where("ts IS NOT NULL AND (errors > 0 OR ooms > 0)").withColumn("ts", backwards)
+    met = attach_latest(logged, moments, series, "poll_id", "met").where("met IS NOT NULL")
+    return met.groupBy(F.col("met").alias("poll_id")).agg(F.sum("errors").alias("errors"), F.sum("ooms").alias("ooms"))
+
+
+#: Health and diagnosis of a paid instance that answered nothing at a poll.
+NO_ANSWER = (4, "Unable to retrieve metrics")
+
+
 def assemble_documents(
     polls: DataFrame,
     sections: DataFrame,
@@ -116,15 +134,18 @@ def assemble_documents(
     memory: DataFrame,
     database: DataFrame,
     apps: DataFrame,
+    failures: DataFrame,
 ) -> DataFrame:
     """One JSON document per instance poll with the sections the poll may report.
 
-    polls: poll_id, app_id, instance_index, ts. sections: flags per poll.
+    polls: poll_id, app_id, instance_index, ts and whether any question was answered. sections: flags per poll.
     stats: merged admin stats. health: poll_id, health, diagnosis. critical:
     poll_id, count. memory: process memory per poll. database: per catalog
     poll app_id, ts and a ``database`` struct (sizes, connections, storage).
+    failures: JVM errors and ooms per poll (``failures_by_poll``); a poll without any has 0 of both.
     All inputs except ``database`` are keyed by poll_id and join on it;
-    ``database`` attaches as of the poll time per app.
+    ``database`` attaches as of the poll time per app. A paid instance that answered
+    nothing gets a document with its health alone.
     """
     db_struct = database.select("app_id", "ts", F.col("database").alias("_db"))
     with_db = attach_latest(polls, db_struct, ["app_id"], "_db", "db")
@@ -155,6 +176,7 @@ def assemble_documents(
         .join(health.select("poll_id", "health", "diagnosis"), "poll_id", "left")
         .join(critical.select("poll_id", F.col("count").alias("critical_logs_count")), "poll_id", "left")
         .join(mem, "poll_id", "left")
+        .join(failures.select("poll_id", "errors", "ooms"), "poll_id", "left")
         .join(apps.select("app_id", "runtime_version"), "app_id", "left")
     )
 
@@ -164,26 +186,34 @@ def assemble_documents(
     runtime = F.when(flag("runtime_full"), F.col("runtime"))
     if_blank = F.col("runtime").withField("sessions", F.col("runtime.sessions").withField("named_users", F.lit(None).cast("bigint")))
     runtime = F.when(flag("runtime_full") & flag("user_sessions_blank"), if_blank).otherwise(runtime)
-    doc = F.struct(
+    stamp = [
         F.trim(F.col("runtime_version")).alias("runtime_version"),
         F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
         F.col("instance_index").alias("instance_index"),
+    ]
+    jvm = F.struct(*[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("errors", "ooms")])
+    doc = F.struct(
+        *stamp,
         F.when(flag("database"), F.col("db").getField("database")).alias("database"),
         F.when(flag("storage"), F.col("db").getField("storage")).alias("storage"),
         F.when(flag("health"), F.struct("health", "diagnosis")).alias("health"),
         F.when(flag("critical_logs"), F.coalesce(F.col("critical_logs_count"), F.lit(0))).alias("critical_logs_count"),
+        F.when(flag("jvm"), jvm).alias("jvm"),
         runtime.alias("runtime"),
         F.when(flag("runtime_full"), F.col("mem")).alias("memory"),
         F.when(flag("smaps_memory"), F.col("smaps_mem")).alias("smaps_memory"),
         F.when(flag("sessions"), F.col("only_sessions")).alias("sessions"),
     )
+    score, diagnosis = NO_ANSWER
+    silent = F.struct(*stamp, F.struct(F.lit(score).alias("health"), F.lit(diagnosis).alias("diagnosis")).alias("health"))
+    # Every paid instance reports its JVM failures, so that section tells paid instances apart.
     return joined.select(
         "poll_id",
         "app_id",
         "instance_index",
         "ts",
         F.trim(F.col("runtime_version")).alias("runtime_version"),
-        F.to_json(doc).alias("document"),
+        F.when(flag("jvm") & ~F.col("answered"), F.to_json(silent)).otherwise(F.to_json(doc)).alias("document"),
     )
 
 

@@ -18,6 +18,7 @@ from fleetlens.plans import jvm as jvm_jobs
 from fleetlens.session import scratch_path
 from fleetlens.sources import admin as A
 from fleetlens.sources import smaps as SM
+from fleetlens.sources.logs import extract_snapshots
 from fleetlens.sources.tables import read_table
 
 
@@ -71,7 +72,8 @@ def assemble_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     apps = read_table(spark, base_dir, "apps")
     bodies = A.poll_bodies(read_table(spark, base_dir, "admin_responses"))
-    polls = bodies.select("poll_id", "app_id", "instance_index", "ts")
+    answered = F.coalesce("_rt", "_sv", "_crit").isNotNull() | F.coalesce(F.col("_hc.result") == 0, F.lit(False))
+    polls = bodies.select("poll_id", "app_id", "instance_index", "ts", answered.alias("answered"))
     sections = V.select_sections(polls, apps)
     stats = A.merged_stats(A.documents_of(bodies), keep_documents=True)
     health = V.score_health(A.answers_of(bodies, "_hc"))
@@ -79,7 +81,12 @@ def assemble_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     pools = V.standardize_memory_pools(V.infer_java_major(stats.filter(F.col("has_server")), apps))
     dumps = SM.with_mappings(read_table(spark, base_dir, "smaps_dumps"))
     memory = MEM.process_memory(pools.filter(F.col("error").isNull()), MEM.rss_by_category(dumps))
-    return SN.assemble_documents(polls, sections, stats, health, critical, memory, _database_sections(spark, base_dir), apps)
+    logged = extract_snapshots(read_table(spark, base_dir, "log_lines")).where("error IS NULL")
+    counts = [F.coalesce(F.col(f"jvm_{c}"), F.lit(0.0)).alias(c) for c in ("errors", "ooms")]
+    failures = SN.failures_by_poll(polls, logged.select("app_id", "instance_index", "ts", *counts))
+    return SN.assemble_documents(
+        polls, sections, stats, health, critical, memory, _database_sections(spark, base_dir), apps, failures
+    )
 
 
 # Health of a document whose poll failed validation.
