@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
@@ -114,7 +115,7 @@ def training_sequences(
 ) -> DataFrame:
     """All token sequences of ``documents`` (``doc_id``, ``text``) in training order.
 
-    Returns ``shard``, ``place`` (in the whole order), ``byte_offset`` (in the shard),
+    Returns ``shard``, ``place`` (in the whole order), ``byte_offset`` (in the shard's tokens),
     ``doc_ids`` (the documents in the sequence; -1 for those without an id) and
     ``tokens`` (little-endian, two bytes each, four for vocabularies above 65,535).
     Each partition of the result is one shard, sorted by place. Repeated rows are
@@ -144,6 +145,28 @@ def write_shards(sequences: DataFrame, path: str) -> None:
     sequences.write.partitionBy("shard").option("compression", "none").parquet(path)
 
 
+def write_token_files(sequences: DataFrame, path: str) -> None:
+    """Write the bare tokens of each shard to one file, in a folder ``shard=<number>`` under ``path``, in training order.
+
+    Every sequence takes the same number of bytes: its tokens and one line feed, which ends each record that
+    Spark writes as text. So a trainer can start at any sequence and read on from there (``tokens_from``).
+    ``sequences`` is a result of ``training_sequences``, whose partitions are the shards.
+    """
+    ordered = sequences.sortWithinPartitions("shard", "place")
+    ordered.select("shard", F.col("tokens").cast("string").alias("value")).write.partitionBy("shard").text(path)
+
+
+def tokens_from(file: BinaryIO, byte_offset: int, length: int = 2048, kind: str = "<u2") -> Iterator[np.ndarray]:
+    """The sequences of an open shard file from the one at ``byte_offset`` on, one at a time.
+
+    ``byte_offset`` is that of ``training_sequences`` and doesn't count line feeds. ``kind`` is ``<u4`` for large vocabularies.
+    """
+    size = length * np.dtype(kind).itemsize
+    file.seek(byte_offset // size * (size + 1))
+    while record := file.read(size + 1):
+        yield np.frombuffer(record[:size], dtype=kind)
+
+
 def read_from(spark: SparkSession, path: str, place: int, shard_sequences: int = 16_384) -> DataFrame:
     """The written sequences from ``place`` on; earlier shards are not opened."""
     rows = spark.read.parquet(path).where((F.col("shard") >= place // shard_sequences) & (F.col("place") >= place))
