@@ -158,15 +158,17 @@ def read_line_protocol(lines: DataFrame, source_tags: dict[str, Column] | None =
     ``ts``. A line that does not parse gives no rows.
     """
     line = F.col("line")
+    # There is no filter on the parts: it would be moved below them, where the line is made and
+    # matched a second time. A line that does not parse has no fields to explode.
     parsed = lines.select(
         "*",
         F.regexp_extract(line, LINE, 1).alias("_series"),
         F.regexp_extract(line, LINE, 2).alias("_fields"),
         F.regexp_extract(line, LINE, 3).alias("_ns"),
-    ).filter(F.col("_fields") != "")
-    tokens = F.regexp_extract_all(F.col("_series"), F.lit(SERIES_TOKEN), 0)
+    )
+    split = parsed.select("*", F.regexp_extract_all(F.col("_series"), F.lit(SERIES_TOKEN), 0).alias("_tokens"))
     tag_entries = F.transform(
-        F.slice(tokens, 2, 1 << 20),
+        F.slice("_tokens", 2, 1 << 20),
         lambda t: F.named_struct(
             F.lit("key"),
             _unescape(F.regexp_extract(t, KEY_VALUE, 1)),
@@ -178,10 +180,10 @@ def read_line_protocol(lines: DataFrame, source_tags: dict[str, Column] | None =
     if source_tags:
         added = F.create_map(*[x for k, v in source_tags.items() for x in (F.lit(k), v.cast("string"))])
         tags = prefer(added, tags)
-    with_series = parsed.select(
+    # The tags are read once for each line, before its fields become rows.
+    with_series = split.select("*", tags.alias("tags")).select(
         "*",
-        _unescape(F.element_at(tokens, 1), ", ").alias("name"),
-        tags.alias("tags"),
+        _unescape(F.element_at("_tokens", 1), ", ").alias("name"),
         F.timestamp_micros(F.expr("try_cast(_ns as bigint) div 1000")).alias("ts"),
         F.explode(F.regexp_extract_all(F.col("_fields"), F.lit(FIELD_TOKEN), 0)).alias("_ft"),
     )

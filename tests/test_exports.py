@@ -116,3 +116,26 @@ def test_backslashes_and_missing_times_come_back(spark):
     assert {(r.name, tuple(sorted(r.tags.items())), r.field, r.ts is None) for r in back} == {
         (name, tuple(sorted(t.items())), field, gone) for name, t, gone in (("m\\x\\=y,z", tags, False), ("n", {"k": "v"}, True)) for field in "fs"
     }
+
+
+def test_odd_lines_are_read_or_skipped(spark):
+    # Lines made up for the test: those without fields give no rows, a missing time stays empty.
+    lines = [None, "", " ", "nonsense", "m 5", "m  5", 'm a="open 5', "m a=1", "m a=1,a=2 7000", 'm,k=v,k=w,=z,q= a=1i,b="x y" 7000']
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string").withColumn("source", F.lit("s"))
+    back = P.read_line_protocol(df, {"k": F.col("source")})
+    got = sorted((r.n, r.name, tuple(sorted(r.tags.items())), r.field, r.value, r.value_text, r.ts is None) for r in back.collect())
+    one, more = (("k", "s"),), (("", "z"), ("k", "s"), ("q", ""))
+    assert got == [
+        (7, "m", one, "a", 1.0, None, True), (8, "m", one, "a", 1.0, None, False), (8, "m", one, "a", 2.0, None, False),
+        (9, "m", more, "a", 1.0, None, False), (9, "m", more, "b", None, "x y", False),
+    ]
+
+
+def test_round_trip_writes_each_line_once(spark, sf001):
+    plan = exports.line_protocol_roundtrip(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    steps = [step.strip(" :+-") for step in plan.splitlines()]
+    # A filter that takes a line apart would have to write the line first, and the next step writes it again.
+    assert not [step for step in steps if step.startswith("Filter") and "regexp_extract" in step]
+    # Tags are put together below the step that makes a row of each field.
+    fields = next(i for i, step in enumerate(steps) if step.startswith("Generate explode"))
+    assert not any("aggregate(" in step for step in steps[:fields]) and any("aggregate(" in step for step in steps[fields:])
