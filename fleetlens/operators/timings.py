@@ -30,6 +30,8 @@ def statsd_rollup(events: DataFrame, window: str = "10 seconds") -> DataFrame:
 
     counter: sum of value / sample rate; gauge: last value by seq; set:
     distinct members; timing: count, mean, min, max and nearest-rank p90.
+    A group is of one kind, and only that kind's statistics take in its values:
+    the others stay empty, so that little of them is kept or shuffled.
     """
     ok = events.filter(F.col("error").isNull()).select(
         "app_id",
@@ -47,15 +49,19 @@ def statsd_rollup(events: DataFrame, window: str = "10 seconds") -> DataFrame:
     def is_kind(k: str) -> Column:
         return F.col("kind") == k
 
+    def of_kind(k: str, column: str) -> Column:
+        return F.when(is_kind(k), F.col(column))
+
+    ok = ok.withColumn("_timing", of_kind("timing", "value"))
     grouped = ok.groupBy("app_id", "instance_index", "name", "kind", "_tk", "window_start").agg(
         F.count("*").alias("count"),
-        F.sum(F.col("value") / F.coalesce(F.col("sample_rate"), F.lit(1.0))).alias("_csum"),
-        F.max_by("value", "seq").alias("_last"),
+        F.sum(of_kind("counter", "value") / F.coalesce(F.col("sample_rate"), F.lit(1.0))).alias("_csum"),
+        F.max_by(of_kind("gauge", "value"), of_kind("gauge", "seq")).alias("_last"),
         F.count_distinct("member").alias("_members"),
-        F.avg("value").alias("_mean"),
-        F.min("value").alias("_min"),
-        F.max("value").alias("_max"),
-        nearest_rank("value", 0.9).alias("_p90"),
+        F.avg("_timing").alias("_mean"),
+        F.min("_timing").alias("_min"),
+        F.max("_timing").alias("_max"),
+        nearest_rank("_timing", 0.9).alias("_p90"),
     )
     timing = is_kind("timing")
     return grouped.select(
