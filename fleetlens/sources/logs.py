@@ -42,8 +42,11 @@ LOG_COLUMNS = [
 ]
 
 
-def parse_log_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Typed log records, one per distinct offset."""
+def parse_log_lines(lines: DataFrame, dedupe: bool = True, keep_raw: bool = False) -> DataFrame:
+    """Typed log records, one per distinct offset.
+
+    With ``keep_raw``, records with an error also have their line, not masked, in column ``raw``.
+    """
     src = lines.select("offset", "app_id", "instance_index", "received_at", "stream", "line")
     if dedupe:
         src = src.dropDuplicates(["offset"])
@@ -76,6 +79,7 @@ def parse_log_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
     con_ts = F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss.SSS"))
 
     app_bad = obj.isNull()
+    error = F.when(is_app & app_bad, F.lit(BAD_JSON)).when(~is_app & ~has_time, F.lit(NO_TIME))
     return src.select(
         "offset",
         "app_id",
@@ -87,7 +91,8 @@ def parse_log_lines(lines: DataFrame, dedupe: bool = True) -> DataFrame:
         F.when(is_app, obj.getItem("node")).otherwise(con_node).alias("node"),
         F.when(is_app, obj.getItem("message")).otherwise(con_msg).alias("message"),
         F.when(is_app & ~app_bad, app_attrs).otherwise(empty_map()).alias("attrs"),
-        F.when(is_app & app_bad, F.lit(BAD_JSON)).when(~is_app & ~has_time, F.lit(NO_TIME)).alias("error"),
+        error.alias("error"),
+        *([F.when(error.isNotNull(), line).alias("raw")] if keep_raw else []),
     )
 
 
